@@ -16,8 +16,11 @@ from .functions import clamped_delay, date_key as date_key_of, parse_iso_date, p
 from .operators.lookup import lookup_key
 from .operators.ranges import in_any_range
 from .plans import customers, dimensions, fact, orders, products, quality, reports, scd2, segments
+from .plans import rebuild
 from .plans.build import WarehouseBuild
+from .session import fresh_workspace
 from .settings import DEFAULT_PARAMS, WarehouseParams
+from .sinks.store import DIMENSIONS, WarehouseStore
 from .sources.tables import RawTables
 
 
@@ -451,81 +454,65 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
 # ------------------------------------------------------------------ audits
 
 
-def _check(name: str):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        wb = warehouse(spark, root)
-        f = wb.fact_sales
-        table = {
-            "check_orphan_dates": lambda: quality.check_orphan_dates(f, wb.dim_date),
-            "check_orphan_products": lambda: quality.check_orphan_products(f, wb.dim_product),
-            "check_orphan_customers": lambda: quality.check_orphan_customers(f, wb.dim_customer),
-            "check_orphan_regions": lambda: quality.check_orphan_regions(f, wb.dim_region),
-            "check_quantities": lambda: quality.check_quantities(f),
-            "check_amounts": lambda: quality.check_amounts(f),
-            "check_statuses": lambda: quality.check_statuses(f, wb.dim_status),
-            "check_duplicate_products": lambda: quality.check_duplicate_products(wb.dim_product),
-            "check_duplicate_customers": lambda: quality.check_duplicate_customers(wb.dim_customer),
-            "check_vat": lambda: quality.check_vat(f, wb.params),
-        }
-        return table[name]()
-
-    run.__name__ = name
-    return run
-
-
 def check_orphan_dates(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose date key has no calendar row."""
-    return _check("check_orphan_dates")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_orphan_dates(wb.fact_sales, wb.dim_date)
 
 
 def check_orphan_products(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose product key has no product row."""
-    return _check("check_orphan_products")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_orphan_products(wb.fact_sales, wb.dim_product)
 
 
 def check_orphan_customers(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose customer key has no customer row."""
-    return _check("check_orphan_customers")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_orphan_customers(wb.fact_sales, wb.dim_customer)
 
 
 def check_orphan_regions(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose region key has no region row."""
-    return _check("check_orphan_regions")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_orphan_regions(wb.fact_sales, wb.dim_region)
 
 
 def check_quantities(spark: SparkSession, root: str) -> DataFrame:
     """Sales with a quantity of zero or less."""
-    return _check("check_quantities")(spark, root)
+    return quality.check_quantities(warehouse(spark, root).fact_sales)
 
 
 def check_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Sales with a non-positive net or gross amount."""
-    return _check("check_amounts")(spark, root)
+    return quality.check_amounts(warehouse(spark, root).fact_sales)
 
 
 def check_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose status is not one of the five defined ones."""
-    return _check("check_statuses")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_statuses(wb.fact_sales, wb.dim_status)
 
 
 def check_duplicate_products(spark: SparkSession, root: str) -> DataFrame:
     """Product ids with more than one active row."""
-    return _check("check_duplicate_products")(spark, root)
+    return quality.check_duplicate_products(warehouse(spark, root).dim_product)
 
 
 def check_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids with more than one active row."""
-    return _check("check_duplicate_customers")(spark, root)
+    return quality.check_duplicate_customers(warehouse(spark, root).dim_customer)
 
 
 def check_vat(spark: SparkSession, root: str) -> DataFrame:
     """Sales whose gross amount disagrees with net plus VAT."""
-    return _check("check_vat")(spark, root)
+    wb = warehouse(spark, root)
+    return quality.check_vat(wb.fact_sales, wb.params)
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """The ten integrity checks together."""
-    wb = warehouse(spark, root)
+    wb = warehouse(spark, root).checkpointed()
     return quality.integrity_report(
         wb.fact_sales, wb.dim_date, wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_status, wb.params
     )
@@ -533,7 +520,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Key, range, allowed-value, length and foreign-key rules of all warehouse tables."""
-    wb = warehouse(spark, root)
+    wb = warehouse(spark, root).checkpointed()
     return quality.check_constraints(
         wb.dim_date, wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_courier, wb.dim_status,
         wb.fact_sales, wb.params,
@@ -558,19 +545,81 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed or changed by every cleaning rule, per dataset."""
     from .plans.audit import cleaning_audit as audit
 
-    return audit(warehouse(spark, root))
+    return audit(warehouse(spark, root).checkpointed())
 
 
 def quarantine_rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line that yields no sale, with the first rule it failed."""
     from .plans.audit import quarantine
 
-    return quarantine(warehouse(spark, root))
+    return quarantine(warehouse(spark, root).checkpointed())
 
 
 def reconcile_reports_to_fact(spark: SparkSession, root: str) -> DataFrame:
     """Report totals next to the matching fact totals."""
     from .plans.audit import reconcile
 
-    wb = warehouse(spark, root)
+    wb = warehouse(spark, root).checkpointed()
     return reconcile(wb.reports(), wb.fact_sales, wb.dim_status)
+
+
+# ------------------------------------------------------------------ stored warehouse
+
+
+def _store(spark: SparkSession, label: str) -> tuple[WarehouseStore, str]:
+    work = fresh_workspace(spark, label)
+    return WarehouseStore(spark, f"{work}/store"), f"{work}/work"
+
+
+def load_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Replace every stored dimension's rows; returns each stored row count."""
+    store, _ = _store(spark, "load-dimension")
+    store.declare()
+    rebuild.load_dimensions(warehouse(spark, root), store)
+    return quality.row_counts({n: store.table(n) for n in DIMENSIONS})
+
+
+def load_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored fact after auditing its constraints; returns the stored rows."""
+    store, work = _store(spark, "load-fact")
+    store.declare()
+    wb = rebuild.load_dimensions(warehouse(spark, root), store)
+    return rebuild.load_fact(wb, store, work)
+
+
+def layout_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact stored partitioned by month and ordered by date and region, read back."""
+    from .sinks.layout import write_fact_by_period
+
+    work = fresh_workspace(spark, "layout-fact")
+    return write_fact_by_period(warehouse(spark, root).fact_sales, f"{work}/fact_sales_by_period")
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, then recompute and overwrite the three stored reports."""
+    store, work = _store(spark, "refresh-reports")
+    store.declare()
+    wb = rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS, work)
+    wb = rebuild.load_dimensions(wb, store)
+    rebuild.load_fact(wb, store, work)
+    stored = rebuild.refresh_reports(wb, store)
+    return rebuild.object_counts(store, list(stored)).withColumnRenamed("object_name", "report_name")
+
+
+def warehouse_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and store every table and report; returns each stored object's row count."""
+    store, work = _store(spark, "rebuild")
+    return rebuild.full_rebuild(RawTables(spark, root), store, DEFAULT_PARAMS, work).counts
+
+
+def list_warehouse_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse, then list the objects of its namespaces."""
+    store, work = _store(spark, "rebuild")
+    rebuild.full_rebuild(RawTables(spark, root), store, DEFAULT_PARAMS, work)
+    return store.list_objects()
+
+
+def publish_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write a rebuild to a fresh run folder and make it current only if all checks pass."""
+    store, work = _store(spark, "publish")
+    return rebuild.publish(RawTables(spark, root), store, DEFAULT_PARAMS, f"{work}/run")

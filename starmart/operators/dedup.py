@@ -1,19 +1,24 @@
 """Keep one row per key, chosen by an explicit total order.
 
-The winner is picked with ``max_by`` inside a grouped aggregation, so Spark
-combines rows map-side before the shuffle: a key holding a large share of
-the rows is reduced in every task instead of landing whole in one window
-partition.
+The winner is the first row of ``row_number()`` over a window partitioned by
+the key.  Spark plans this as a top-1 group limit in two steps: each task
+keeps only its best row per key before the shuffle, and the final step picks
+the best of those.  A key holding a large share of the rows is therefore
+reduced in every task instead of landing whole in one window partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _c(x: Column | str) -> Column:
+    return F.col(x) if isinstance(x, str) else x
+
+
 def keep_greatest(
     df: DataFrame,
     keys: Sequence[Column | str],
@@ -22,20 +27,15 @@ def keep_greatest(
 ) -> DataFrame:
     """One row per distinct ``keys``: the row whose ``order`` tuple is greatest.
 
-    ``order`` is compared left to right as a struct (nulls are smallest), so
-    callers add tie-breakers until the order is total.  All columns of ``df``
-    are returned unchanged, in their original order.
+    ``order`` is compared left to right with nulls smallest, so callers add
+    tie-breakers until the order is total.  All columns of ``df`` are
+    returned unchanged, in their original order.  ``key_names`` is accepted
+    for callers that name computed keys; it does not change the result.
     """
-    keys = [F.col(k) if isinstance(k, str) else k for k in keys]
-    names = list(key_names) if key_names else [f"_k{i}" for i in range(len(keys))]
-    cols = df.columns
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    grouped = df.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(
-        F.max_by(F.struct(*cols), ordering).alias("_row")
-    )
-    return grouped.select("_row.*").select(*cols)
+    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(*[_c(o).desc_nulls_last() for o in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_last_in_file_order(df: DataFrame, key: str, position: str = "line_no") -> DataFrame:
     """One row per ``key``: the one with the greatest position (copies count once)."""
-    return keep_greatest(df, [key], [position], key_names=["_key"])
+    return keep_greatest(df, [key], [position])

@@ -37,6 +37,26 @@ class WarehouseBuild:
         """A build that uses the given (for example stored) tables instead of deriving them."""
         return WarehouseBuild(self.raw, self.params, {**self._overrides, **tables})
 
+    def checkpointed(self) -> "WarehouseBuild":
+        """A build whose cleaned inputs, dimensions and fact are reliable checkpoints.
+
+        For jobs that read the fact and dimensions many times (audits): each
+        table is computed once into the session's checkpoint folder, and the
+        later reads start from those files instead of the raw inputs.
+        """
+        from ..session import checkpoint_root
+
+        checkpoint_root(self.spark)
+        wb = self.with_tables(
+            evaluated_orders=self.evaluated_orders.checkpoint(),
+            clean_customers=self.clean_customers.checkpoint(),
+            products_with_flags=self.products_with_flags.checkpoint(),
+            first_seen=self.first_seen.checkpoint(),
+        )
+        wb = wb.with_tables(clean_products=wb.products_with_flags.select(*products.CLEAN_PRODUCT_COLUMNS))
+        wb = wb.with_tables(**{name: df.checkpoint() for name, df in wb.dimensions().items()})
+        return wb.with_tables(fact_sales=wb.fact_sales.checkpoint())
+
     # ---------------------------------------------------------- conform
     @cached_property
     def alias_dictionary(self) -> DataFrame:
@@ -57,7 +77,10 @@ class WarehouseBuild:
 
     @cached_property
     def evaluated_orders(self) -> DataFrame:
-        return orders.evaluate_lines(self.deduplicated_orders, self.orders_city_lookup, self.params)
+        return self._get(
+            "evaluated_orders",
+            lambda: orders.evaluate_lines(self.deduplicated_orders, self.orders_city_lookup, self.params),
+        )
 
     @cached_property
     def clean_orders(self) -> DataFrame:
@@ -76,7 +99,7 @@ class WarehouseBuild:
 
     @cached_property
     def products_with_flags(self) -> DataFrame:
-        return products.clean_products(self.raw.product_records)
+        return self._get("products_with_flags", lambda: products.clean_products(self.raw.product_records))
 
     @cached_property
     def clean_products(self) -> DataFrame:
@@ -86,7 +109,7 @@ class WarehouseBuild:
 
     @cached_property
     def first_seen(self) -> DataFrame:
-        return products.first_appearance(self.raw.product_records)
+        return self._get("first_seen", lambda: products.first_appearance(self.raw.product_records))
 
     # ---------------------------------------------------------- segments
     @cached_property

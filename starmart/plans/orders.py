@@ -110,8 +110,9 @@ def evaluate_lines(lines: DataFrame, city_lookup: DataFrame, params: WarehousePa
     )
 
 
-def cleaned_columns(evaluated: DataFrame) -> DataFrame:
-    """Project evaluated lines onto the cleaned orders schema."""
+def cleaned_columns(evaluated: DataFrame, keep_reject: bool = False) -> DataFrame:
+    """Project evaluated lines onto the cleaned orders schema (plus ``reject`` if asked)."""
+    extra = ["reject"] if keep_reject else []
     return evaluated.select(
         "order_id",
         "line_no",
@@ -127,6 +128,7 @@ def cleaned_columns(evaluated: DataFrame) -> DataFrame:
         F.col("c_courier_id").alias("courier_id"),
         F.col("c_net_amount").alias("net_amount"),
         F.col("c_gross_amount").alias("gross_amount"),
+        *extra,
     )
 
 
@@ -141,14 +143,16 @@ def clean_orders(order_rows: DataFrame, city_lookup: DataFrame, params: Warehous
     return cleaned_columns(evaluated.where(F.col("reject").isNull()))
 
 
-def order_audit_counts(order_rows: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
+def order_audit_counts(order_rows: DataFrame, evaluated: DataFrame) -> DataFrame:
     """Rows removed or changed by each order rule, as (dataset, rule, row_count).
 
-    Each count is taken at its rule's point in the sequence; all of them come
-    from one aggregation over the deduplicated lines plus one over the input.
+    ``evaluated`` holds the deduplicated lines with their rule results
+    (:func:`evaluate_lines`).  Each count is taken at its rule's point in the
+    sequence; all of them come from one aggregation over the deduplicated
+    lines plus one count of the input.
     """
     rows_in = order_rows.select(F.count(F.lit(1))).scalar()
-    ev = evaluate_lines(dedup_keep_last(order_rows), city_lookup, params)
+    ev = evaluated
     dated = F.col("c_order_date").isNotNull()
     qty_ok = dated & F.col("c_quantity").isNotNull()
     valid = F.col("reject").isNull()
