@@ -25,8 +25,8 @@ from .sources.tables import RawTables
 
 
 def warehouse(spark: SparkSession, root: str, params: WarehouseParams = DEFAULT_PARAMS) -> WarehouseBuild:
-    """The build over the raw tables stored in ``root``."""
-    return WarehouseBuild(RawTables(spark, root), params)
+    """The build over the raw tables stored in ``root``; shared tables are computed once."""
+    return WarehouseBuild(RawTables(spark, root), params, materialize=True)
 
 
 def _lines(wb: WarehouseBuild) -> DataFrame:
@@ -512,7 +512,7 @@ def check_vat(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """The ten integrity checks together."""
-    wb = warehouse(spark, root).checkpointed()
+    wb = warehouse(spark, root)
     return quality.integrity_report(
         wb.fact_sales, wb.dim_date, wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_status, wb.params
     )
@@ -520,7 +520,7 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Key, range, allowed-value, length and foreign-key rules of all warehouse tables."""
-    wb = warehouse(spark, root).checkpointed()
+    wb = warehouse(spark, root)
     return quality.check_constraints(
         wb.dim_date, wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_courier, wb.dim_status,
         wb.fact_sales, wb.params,
@@ -545,21 +545,21 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed or changed by every cleaning rule, per dataset."""
     from .plans.audit import cleaning_audit as audit
 
-    return audit(warehouse(spark, root).checkpointed())
+    return audit(warehouse(spark, root))
 
 
 def quarantine_rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line that yields no sale, with the first rule it failed."""
     from .plans.audit import quarantine
 
-    return quarantine(warehouse(spark, root).checkpointed())
+    return quarantine(warehouse(spark, root))
 
 
 def reconcile_reports_to_fact(spark: SparkSession, root: str) -> DataFrame:
     """Report totals next to the matching fact totals."""
     from .plans.audit import reconcile
 
-    wb = warehouse(spark, root).checkpointed()
+    wb = warehouse(spark, root)
     return reconcile(wb.reports(), wb.fact_sales, wb.dim_status)
 
 

@@ -22,40 +22,45 @@ from . import conform, customers, dimensions, fact, orders, products, reports, s
 class WarehouseBuild:
     """Derived tables of one build over a set of raw inputs."""
 
-    def __init__(self, raw: RawTables, params: WarehouseParams = DEFAULT_PARAMS, overrides: dict | None = None):
+    def __init__(
+        self,
+        raw: RawTables,
+        params: WarehouseParams = DEFAULT_PARAMS,
+        overrides: dict | None = None,
+        materialize: bool = False,
+    ):
         self.raw = raw
         self.spark = raw.spark
         self.params = params
+        self.materialize = materialize
         self._overrides = dict(overrides or {})
 
-    def _get(self, name: str, make):
+    def _get(self, name: str, make, shared: bool = True):
+        """An override if given; else the derived table, checkpointed when shared and materializing."""
         if name in self._overrides:
             return self._overrides[name]
-        return make()
+        df = make()
+        if self.materialize and shared:
+            from ..session import checkpoint_root
+
+            checkpoint_root(self.spark)
+            df = df.checkpoint()
+        return df
 
     def with_tables(self, **tables: DataFrame) -> "WarehouseBuild":
         """A build that uses the given (for example stored) tables instead of deriving them."""
-        return WarehouseBuild(self.raw, self.params, {**self._overrides, **tables})
+        return WarehouseBuild(self.raw, self.params, {**self._overrides, **tables}, self.materialize)
 
     def checkpointed(self) -> "WarehouseBuild":
-        """A build whose cleaned inputs, dimensions and fact are reliable checkpoints.
+        """A build that computes each shared table once into the checkpoint folder.
 
-        For jobs that read the fact and dimensions many times (audits): each
-        table is computed once into the session's checkpoint folder, and the
-        later reads start from those files instead of the raw inputs.
+        Cleaned orders feed the courier dimension, the customer segments and
+        the fact; dimensions feed the fact and every report.  Each such table
+        is written once, on first use, to the session's reliable checkpoint
+        folder, and later reads start from those files: the raw inputs are
+        not re-read and the lineage a lost executor must replay stays short.
         """
-        from ..session import checkpoint_root
-
-        checkpoint_root(self.spark)
-        wb = self.with_tables(
-            evaluated_orders=self.evaluated_orders.checkpoint(),
-            clean_customers=self.clean_customers.checkpoint(),
-            products_with_flags=self.products_with_flags.checkpoint(),
-            first_seen=self.first_seen.checkpoint(),
-        )
-        wb = wb.with_tables(clean_products=wb.products_with_flags.select(*products.CLEAN_PRODUCT_COLUMNS))
-        wb = wb.with_tables(**{name: df.checkpoint() for name, df in wb.dimensions().items()})
-        return wb.with_tables(fact_sales=wb.fact_sales.checkpoint())
+        return WarehouseBuild(self.raw, self.params, self._overrides, True)
 
     # ---------------------------------------------------------- conform
     @cached_property
@@ -87,6 +92,7 @@ class WarehouseBuild:
         return self._get(
             "clean_orders",
             lambda: orders.cleaned_columns(self.evaluated_orders.where(F.col("reject").isNull())),
+            shared=False,
         )
 
     @cached_property
@@ -104,7 +110,7 @@ class WarehouseBuild:
     @cached_property
     def clean_products(self) -> DataFrame:
         return self._get(
-            "clean_products", lambda: self.products_with_flags.select(*products.CLEAN_PRODUCT_COLUMNS)
+            "clean_products", lambda: self.products_with_flags.select(*products.CLEAN_PRODUCT_COLUMNS), shared=False
         )
 
     @cached_property
@@ -114,7 +120,7 @@ class WarehouseBuild:
     # ---------------------------------------------------------- segments
     @cached_property
     def trailing_revenue(self) -> DataFrame:
-        return segments.trailing_revenue(self.clean_orders, self.params)
+        return self._get("trailing_revenue", lambda: segments.trailing_revenue(self.clean_orders, self.params))
 
     @cached_property
     def segmented_customers(self) -> DataFrame:
@@ -131,7 +137,7 @@ class WarehouseBuild:
 
     @cached_property
     def dim_status(self) -> DataFrame:
-        return self._get("dim_status", lambda: dimensions.dim_status(self.spark))
+        return self._get("dim_status", lambda: dimensions.dim_status(self.spark), shared=False)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -141,14 +147,17 @@ class WarehouseBuild:
 
     @cached_property
     def dim_customer_members(self) -> DataFrame:
-        return dimensions.dim_customer_members(
-            self.segmented_customers, self.raw.cities, self.customers_city_lookup, self.params
+        return self._get(
+            "dim_customer_members",
+            lambda: dimensions.dim_customer_members(
+                self.segmented_customers, self.raw.cities, self.customers_city_lookup, self.params
+            ),
         )
 
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._get(
-            "dim_customer", lambda: dimensions.add_unknown_member(self.dim_customer_members, self.params)
+            "dim_customer", lambda: dimensions.add_unknown_member(self.dim_customer_members, self.params), shared=False
         )
 
     @cached_property
@@ -172,9 +181,12 @@ class WarehouseBuild:
     # ---------------------------------------------------------- fact
     @cached_property
     def annotated_sales(self) -> DataFrame:
-        return fact.annotated_sales(
-            self.clean_orders, self.dim_date, self.dim_product, self.dim_customer,
-            self.dim_region, self.dim_courier, self.params,
+        return self._get(
+            "annotated_sales",
+            lambda: fact.annotated_sales(
+                self.clean_orders, self.dim_date, self.dim_product, self.dim_customer,
+                self.dim_region, self.dim_courier, self.params,
+            ),
         )
 
     @cached_property
