@@ -99,6 +99,24 @@ def scan_cities(df: DataFrame) -> DataFrame:
     return df.select(*[nullify_tokens(f.name).alias(f.name) for f in schemas.CITIES.fields])
 
 
+# Large raw inputs; when one arrives in fewer files than the cluster has
+# cores (a single export file can hold one Parquet row group, which only one
+# task can read), its rows are spread round-robin before the heavy rules run.
+SPREAD_TABLES = ("order_rows", "shoppers")
+
+
+def spread_if_few_files(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it comes from fewer files than cores.
+
+    Inputs of many files are left as they are, so their scan stays the
+    first, fully parallel stage.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass
 class RawTables:
     """The six raw inputs of one warehouse build, read from a folder of Parquet tables."""
@@ -107,7 +125,8 @@ class RawTables:
     root: str
 
     def _read(self, name: str) -> DataFrame:
-        return read_declared(self.spark, table_path(self.root, name), schemas.RAW_SCHEMAS[name])
+        df = read_declared(self.spark, table_path(self.root, name), schemas.RAW_SCHEMAS[name])
+        return spread_if_few_files(df) if name in SPREAD_TABLES else df
 
     @cached_property
     def order_rows(self) -> DataFrame:
