@@ -1,3 +1,4 @@
+-- uses: clean_orders
 -- Most frequent harmonised delivery city per known courier over cleaned orders; ties to the smallest city.
 SELECT courier_id, city FROM (
   SELECT courier_id, delivery_city AS city,

@@ -40,7 +40,6 @@ def duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    con.execute(f"CREATE VIEW clean_orders AS {SQL['clean_orders']}")
     return con
 
 
