@@ -600,7 +600,7 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     store, work = _store(spark, "refresh-reports")
     store.declare()
     wb = rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS, work)
-    wb = rebuild.load_dimensions(wb, store)
+    wb = rebuild.load_dimensions(wb, store, work)
     rebuild.load_fact(wb, store, work)
     stored = rebuild.refresh_reports(wb, store)
     return rebuild.object_counts(store, list(stored)).withColumnRenamed("object_name", "report_name")

@@ -21,7 +21,7 @@ def cleaning_audit(wb: WarehouseBuild) -> DataFrame:
     """Per dataset and rule, rows removed or changed, counted at the rule's point."""
     parts = [
         order_audit_counts(wb.raw.order_rows, wb.evaluated_orders),
-        customer_audit_counts(wb.raw.shoppers, wb.params),
+        customer_audit_counts(wb.raw.shoppers, wb.clean_customers),
         product_audit_counts(wb.products_with_flags),
         fact_audit_counts(wb.annotated_sales),
     ]

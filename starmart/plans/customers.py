@@ -106,10 +106,12 @@ def clean_customers(shoppers: DataFrame, params: WarehouseParams) -> DataFrame:
     )
 
 
-def customer_audit_counts(shoppers: DataFrame, params: WarehouseParams) -> DataFrame:
-    """Rows removed or changed by each customer rule, as (dataset, rule, row_count)."""
+def customer_audit_counts(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Rows removed or changed by each customer rule, as (dataset, rule, row_count).
+
+    ``cleaned`` is the output of :func:`clean_customers` over ``shoppers``.
+    """
     rows_in = shoppers.select(F.count(F.lit(1))).scalar()
-    cleaned = clean_customers(shoppers, params)
     counts = cleaned.agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.count_if(F.col("gender") == UNKNOWN_LABEL).alias("genders_unknown"),

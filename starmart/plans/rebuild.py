@@ -54,11 +54,19 @@ def staged_build(raw: RawTables, params: WarehouseParams, work: str) -> Warehous
     )
 
 
-def load_dimensions(wb: WarehouseBuild, store: WarehouseStore) -> WarehouseBuild:
-    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on."""
+def load_dimensions(wb: WarehouseBuild, store: WarehouseStore, work: str | None = None) -> WarehouseBuild:
+    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on.
+
+    With a ``work`` folder each dimension is staged there first, so checking
+    for empty input and loading it read the staged files instead of
+    computing the dimension twice.
+    """
     built = wb.dimensions()
     for name in DIMENSIONS:
-        store.load_table(name, built[name])
+        df = built[name]
+        if work is not None:
+            df = stage(conform_to(df, schemas.WAREHOUSE_SCHEMAS[name]), f"{work}/{name}")
+        store.load_table(name, df)
     return wb.with_tables(**{name: store.table(name) for name in DIMENSIONS})
 
 
@@ -118,7 +126,7 @@ def full_rebuild(raw: RawTables, store: WarehouseStore, params: WarehouseParams,
     """Clean, conform, model, load, refresh the reports, then audit what was stored."""
     store.declare()
     wb = staged_build(raw, params, work)
-    wb = load_dimensions(wb, store)
+    wb = load_dimensions(wb, store, work)
     load_fact(wb, store, work)
     sb = stored_build(wb, store)
     refresh_reports(sb, store)
