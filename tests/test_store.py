@@ -63,3 +63,13 @@ def test_publish_reports_each_object(spark, smallest):
     assert {"fact_sales", "dim_date", "monthly_revenue"} <= names
     published = {r.published for r in out if r.location is not None}
     assert len(published) == 1
+
+
+def test_every_sale_matches_one_product_version(spark, smallest):
+    sales = jobs.build_fact_sales(spark, smallest)
+    matched = jobs.scd2_lookup(spark, smallest)
+    assert matched.count() == sales.count()
+    assert matched.select("sale_id").distinct().count() == sales.count()
+    versions = jobs.scd2_apply(spark, smallest)
+    current = versions.where("is_current").groupBy("product_id").count()
+    assert current.where("count <> 1").count() == 0
