@@ -21,7 +21,7 @@ TARGET = mixing.MixtureTarget(repeats=2.0)
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has letters, most of them in one known language; a missing lang is filled in."""
-    model = language.learn_languages(docs.where(~HELD_OUT))
+    model = language.learn_languages(docs.where(f"not ({HELD_OUT})"))
     return language.keep_languages(docs, model, LEAST_LANGUAGE_SHARE)
 
 

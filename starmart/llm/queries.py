@@ -15,7 +15,7 @@ from starmart.session import fresh_workspace
 # The id that closes each document.
 END_ID = 2
 # Texts of two thirds of the documents teach languages; the others measure how well.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,8 +32,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from the documents that are not held out."""
     docs = _table(spark, folder, "documents")
-    model = language.learn_languages(docs.where(~HELD_OUT))
-    return language.identify_languages(docs, model).select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "lang_pred", "score")
+    model = language.learn_languages(docs.where(f"not ({HELD_OUT})"))
+    return language.identify_languages(docs, model).select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
