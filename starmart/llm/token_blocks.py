@@ -5,10 +5,10 @@ packed at the bit width that covers a chosen share of the block, and the bits
 above that width go to an exception list.  An index of block starts lets a
 reader decode any run of blocks alone.
 
-Layout (little-endian): ids, blocks, words and exceptions as four unsigned
-64-bit counts; smallest id per block (u4); width per block (u1); first word per
+Layout (little-endian): ids, blocks, words, exceptions and bytes per exception as
+five unsigned 64-bit counts; smallest id per block (u4); width per block (u1); first word per
 block (u8); first exception per block (u4); packed words (u8); places of
-exceptions in their block (u1); their upper bits (u4).
+exceptions in their block (u1); their upper bits (u1, u2 or u4).
 """
 
 from __future__ import annotations
@@ -18,38 +18,41 @@ import numpy as np
 BLOCK, LANES = 256, 4
 SLOTS = BLOCK // LANES
 # Share of a block's ids that its bit width covers; the others are exceptions.
-COVERED = 0.95
+COVERED = 0.85
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
-    """(blocks, 256) values under 2**width as (blocks, 4 * width) words."""
-    v = values.reshape(-1, SLOTS, LANES)
-    out = np.zeros((len(v), width + 1, LANES), np.uint64)
+    """(blocks, 256) values as (blocks, 4 * width) words of their lower ``width`` bits."""
+    v = np.ascontiguousarray(values.reshape(-1, SLOTS, LANES).swapaxes(0, 1)).astype(np.uint64)
+    v &= np.uint64((1 << width) - 1)
+    out = np.zeros((width + 1, *v.shape[1:]), np.uint64)
     for k in range(SLOTS):
         word, shift = divmod(k * width, 64)
-        out[:, word] |= v[:, k] << np.uint64(shift)
+        out[word] |= v[k] << np.uint64(shift)
         if shift + width > 64:
-            out[:, word + 1] |= v[:, k] >> np.uint64(64 - shift)
-    return out[:, :width].reshape(len(v), -1)
+            out[word + 1] |= v[k] >> np.uint64(64 - shift)
+    return np.ascontiguousarray(out[:width].swapaxes(0, 1)).reshape(len(values), -1)
 
 
 def _unpack(words: np.ndarray, width: int) -> np.ndarray:
-    w = words.reshape(-1, width, LANES)
-    out = np.empty((len(w), SLOTS, LANES), np.uint64)
+    w = np.ascontiguousarray(words.reshape(-1, width, LANES).swapaxes(0, 1))
+    out = np.empty((SLOTS, *w.shape[1:]), np.uint32)
+    mask = np.uint64((1 << width) - 1)
     for k in range(SLOTS):
         word, shift = divmod(k * width, 64)
-        out[:, k] = w[:, word] >> np.uint64(shift)
+        slot = w[word] >> np.uint64(shift)
         if shift + width > 64:
-            out[:, k] |= w[:, word + 1] << np.uint64(64 - shift)
-    return (out & np.uint64((1 << width) - 1)).reshape(len(w), BLOCK)
+            slot |= w[word + 1] << np.uint64(64 - shift)
+        out[k] = slot & mask
+    return out.swapaxes(0, 1).reshape(-1, BLOCK)
 
 
 def pack_ids(ids: np.ndarray, covered: float = COVERED) -> bytes:
     """Unsigned 32-bit ids as packed blocks."""
     n, blocks = len(ids), -(-len(ids) // BLOCK)
     if not n:
-        return np.zeros(4, "<u8").tobytes()
-    padded = np.full(blocks * BLOCK, ids[-1], np.uint64)
+        return np.zeros(5, "<u8").tobytes()
+    padded = np.full(blocks * BLOCK, ids[-1], np.uint32)
     padded[:n] = ids
     padded = padded.reshape(blocks, BLOCK)
     least = padded.min(axis=1)
@@ -60,23 +63,26 @@ def pack_ids(ids: np.ndarray, covered: float = COVERED) -> bytes:
     first_word = np.zeros(blocks + 1, np.uint64)
     first_word[1:] = np.cumsum(width.astype(np.uint64) * np.uint64(LANES))
     words = np.zeros(int(first_word[-1]), "<u8")
-    upper = rest >> width[:, None].astype(np.uint64)
-    block, place = np.nonzero(upper)
+    # A shift by all 32 bits is undefined; such a block has no exceptions.
+    upper = np.where(width[:, None] < 32, rest >> np.minimum(width, 31)[:, None].astype(np.uint32), np.uint32(0))
+    block, place = np.divmod(np.flatnonzero(upper), BLOCK)
     for w in np.unique(width[width > 0]):
         chosen = np.flatnonzero(width == w)
-        packed = _pack(rest[chosen] & np.uint64((1 << int(w)) - 1), int(w))
+        packed = _pack(rest[chosen], int(w))
         at = first_word[chosen].astype(np.int64)[:, None] + np.arange(packed.shape[1])
         words[at] = packed
-    counts = np.array([n, blocks, len(words), len(block)], "<u8")
+    above = upper[block, place]
+    upper_bytes = 1 if above.max(initial=0) < 1 << 8 else 2 if above.max() < 1 << 16 else 4
+    counts = np.array([n, blocks, len(words), len(block), upper_bytes], "<u8")
     first_exception = np.searchsorted(block, np.arange(blocks)).astype("<u4")
-    parts = (counts, least.astype("<u4"), width, first_word[:-1].astype("<u8"), first_exception, words, place.astype(np.uint8), upper[block, place].astype("<u4"))
+    parts = (counts, least.astype("<u4"), width, first_word[:-1].astype("<u8"), first_exception, words, place.astype(np.uint8), above.astype(f"<u{upper_bytes}"))
     return b"".join(p.tobytes() for p in parts)
 
 
 def unpack_ids(data: bytes, first_block: int = 0, last_block: int | None = None) -> np.ndarray:
     """The ids of the blocks from ``first_block`` up to, without, ``last_block``."""
-    n, blocks, n_words, n_exceptions = (int(x) for x in np.frombuffer(data, "<u8", 4))
-    at = 32
+    n, blocks, n_words, n_exceptions, upper_bytes = (int(x) for x in np.frombuffer(data, "<u8", 5))
+    at = 40
 
     def take(kind: str, count: int) -> np.ndarray:
         nonlocal at
@@ -85,11 +91,11 @@ def unpack_ids(data: bytes, first_block: int = 0, last_block: int | None = None)
         return part
 
     least, width, first_word, first_exception = take("<u4", blocks), take("u1", blocks), take("<u8", blocks), take("<u4", blocks)
-    words, place, upper = take("<u8", n_words), take("u1", n_exceptions), take("<u4", n_exceptions)
+    words, place, upper = take("<u8", n_words), take("u1", n_exceptions), take(f"<u{upper_bytes or 1}", n_exceptions)
     a, b = first_block, blocks if last_block is None else min(last_block, blocks)
     if a >= b:
         return np.zeros(0, "<u4")
-    out = np.zeros((b - a, BLOCK), np.uint64)
+    out = np.zeros((b - a, BLOCK), np.uint32)
     for w in np.unique(width[a:b]):
         if w:
             chosen = np.flatnonzero(width[a:b] == w)
@@ -98,6 +104,6 @@ def unpack_ids(data: bytes, first_block: int = 0, last_block: int | None = None)
     ends = np.append(first_exception, n_exceptions)
     e = slice(int(ends[a]), int(ends[b]))
     owner = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1].astype(np.int64)))
-    out[owner - a, place[e]] |= upper[e].astype(np.uint64) << width[owner].astype(np.uint64)
+    out[owner - a, place[e]] |= upper[e].astype(np.uint32) << width[owner].astype(np.uint32)
     out += least[a:b, None]
-    return out.reshape(-1)[: n - a * BLOCK].astype("<u4")
+    return out.reshape(-1)[: n - a * BLOCK].astype("<u4", copy=False)

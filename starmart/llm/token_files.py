@@ -15,7 +15,7 @@ from starmart.llm.token_blocks import pack_ids, unpack_ids
 from starmart.llm.tokens import encoded
 
 # Ids after which a row of a token file is closed; a document is never cut.
-ROW_TOKENS = 1 << 20
+ROW_TOKENS = 1 << 18
 
 FILE_SCHEMA = "shard int, row int, shard_start long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -11,13 +12,16 @@ import numpy as np
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 # Kept words per Python worker: about 200 bytes each.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_200_000
 
 _SPACE = "\t\n\v\f\r \x85\xa0                　"
-_ASCII_RUNS = [f" {c}" for c in _SPACE if c.isascii()]
-_RUNS = [f" {c}" for c in _SPACE]
+# Runs of white space, within which a text is not cut at each space or line end.
+_RUNS = [f"{a}{b}" for c in _SPACE for a, b in {(" ", c), ("\n", c), (c, "\n")}]
+_ASCII_RUNS = [run for run in _RUNS if run.isascii()]
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN = "[A-Za-zÀ-ÖØ-öø-ɏ]+"
+_WORD = re.compile(_LATIN)
+_MARKED = re.compile(rf"({_LATIN})([!-/:-@\[-`{{-~]+)")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -33,11 +37,12 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder(dict):
-    """Encodes texts; remembers the ids of each word that follows a space.
+    """Encodes texts; remembers the ids of each word with the space or line end before it.
 
-    The tokenizer never joins a character with a following space, so a text may
-    be cut before every space that a word follows, and the ids of its parts
-    joined are the ids of the text.
+    The tokenizer parts letters, digits, marks and white space before it looks for
+    tokens, and joins only a space to the word behind it.  So a text may be cut
+    before each single space or line end, and the ids of its parts joined are the
+    ids of the text.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,19 +53,27 @@ class TextEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.marks = {c: self.encode_directly(c) for c in ",."}
+        self.marks: dict[str, bytes] = {}
+        self.line_end = self.encode_directly("\n")
 
     def encode_directly(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if _LATIN.fullmatch(word):
-            spelled = f" {word}".encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
-        elif word[-1:] in self.marks and _LATIN.fullmatch(word[:-1]):
-            ids = self[word[:-1]] + self.marks[word[-1]]
+        """The ids of a word behind a space, or behind a line end if the word begins with one."""
+        starts = word[:1] == "\n"
+        if _WORD.fullmatch(word, starts):
+            spelled = (word[1:] if starts else f" {word}").encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        elif parts := _MARKED.fullmatch(word, starts):
+            marks = parts[2]
+            if marks not in self.marks:
+                if len(self.marks) >= KEPT_WORDS // 10:
+                    self.marks.clear()
+                self.marks[marks] = self.encode_directly(marks)
+            ids = self[word[: parts.end(1)]] + self.marks[marks]
         else:
-            ids = self.encode_directly(f" {word}")
+            ids = self.encode_directly(word[1:] if starts else f" {word}")
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = ids
@@ -70,11 +83,14 @@ class TextEncoder(dict):
         """The ids of the whole text as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if any(run in text for run in (_ASCII_RUNS if text.isascii() else _RUNS)):
+        if text[-1] in _SPACE or any(run in text for run in (_ASCII_RUNS if text.isascii() else _RUNS)):
             parts = _PIECES.findall(text)
-            return b"".join([self[p[1:]] if p[0] == " " else self.encode_directly(p) for p in parts])
-        first, *rest = text.split(" ")
-        return self.encode_directly(first) + b"".join(map(self.__getitem__, rest))
+            return b"".join([self[p[1:]] if p[0] == " " and p[1:2].strip(_SPACE) else self.encode_directly(p) for p in parts])
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append((self[f"\n{first}"] if first else b"") + b"".join(map(self.__getitem__, rest)))
+        return self.line_end.join(lines)
 
 
 @lru_cache(maxsize=2)
