@@ -2,9 +2,9 @@
 
 Markup and texts that occur equally often on every page of a host form an
 equivalence class: they come from the host's template.  Classes nest by the
-elements that hold them; what lies between their tokens are slots.  Texts of the
-template and slots that hold mostly links are left out, as are elements whose
-names say that they are no article; the text in the other slots is the page's.
+elements that hold them; what lies between their tokens are slots.  Elements whose
+names say that they are no article are left out; where none is named as the
+article, so are the template's texts and slots that hold mostly links.
 """
 
 from __future__ import annotations
@@ -162,13 +162,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str | None, texts: frozenset[int] = frozenset(), menus: frozenset[str] = frozenset()) -> str:
-    """The article of a page: its blocks in page order, joined by an empty line."""
+    """The article of a page: its blocks in page order, joined by an empty line.
+
+    Where an article or main element tells what the article is, all its text stays.
+    Elsewhere template texts and menus go, unless nothing else is left, as on a
+    host whose pages are all alike.
+    """
     blocks = [b for b in page_blocks(page or "")[0] if not b.aside and not b.path.startswith("/html/head")]
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
-    chosen = [b for b in blocks if b.path not in menus]
-    told = [t for b in chosen if _token(b.path, t := b.text()) not in texts]
-    return "\n\n".join(told)
+    else:
+        blocks = [b for b in blocks if b.path not in menus and _token(b.path, b.text()) not in texts] or blocks
+    return "\n\n".join(b.text() for b in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ SCRIPTS = {
     "han": (0x3400, 0x9FFF),
     "hangul": (0xAC00, 0xD7AF),
 }
-_CHUNK = 2_000_000
+# Code points whose words are scored, and labelled, at a time.
+_CHUNK, _PATHS = 500_000, 8_000_000
 
 
 @lru_cache(maxsize=1)
@@ -133,24 +134,25 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_P
 
 def label_words(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words per text, and per word its start, end and language."""
-    counts, starts, ends, scores = np.zeros(len(texts), np.int64), [], [], []
-    a = 0
+    counts, starts, ends, labels, scores = np.zeros(len(texts), np.int64), [], [], [], []
+    a = first_open = held = 0
     while a < len(texts):
         b, size = a, 0
         while b < len(texts) and (b == a or size < _CHUNK):
             size += len(texts[b] or "") + 1
             b += 1
-        joined = "\n".join(t or "" for t in texts[a:b])
-        words = find_words(joined)
+        words = find_words("\n".join(t or "" for t in texts[a:b]))
         first = np.cumsum([0, *(len(t or "") + 1 for t in texts[a : b - 1])])
         text = np.searchsorted(first, words.start, "right") - 1
         counts[a:b] = np.bincount(text, minlength=b - a)
-        starts.append(words.start - first[text])
-        ends.append(words.end - first[text])
+        starts.append((words.start - first[text]).astype(np.int32))
+        ends.append((words.end - first[text]).astype(np.int32))
         scores.append(model.word_scores(words))
-        a = b
-    label = best_paths(np.concatenate(scores), counts)
-    return counts, np.concatenate(starts), np.concatenate(ends), label
+        a, held = b, held + size
+        if held >= _PATHS or a == len(texts):
+            labels.append(best_paths(np.concatenate(scores), counts[first_open:a]))
+            first_open, held, scores = a, 0, []
+    return counts, np.concatenate(starts), np.concatenate(ends), np.concatenate(labels)
 
 
 def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
@@ -243,6 +245,8 @@ def keep_languages(docs: DataFrame, model: LanguageModel, least_share: float) ->
         good = (total > 0) & (letters.max(axis=1) >= least_share * total)
         return pd.Series(np.where(good, np.array(model.languages, object)[letters.argmax(axis=1)], None))
 
+    # Else the filter would make Spark label all texts twice.
+    accepted = accepted.asNondeterministic()
     told = docs.select(F.struct(*docs.columns).alias("document"), accepted("text").alias("told")).where("told is not null")
     lang = F.coalesce("document.lang", F.nullif("told", F.lit("")))
     return told.select(*(lang.alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns))

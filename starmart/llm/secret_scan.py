@@ -192,7 +192,7 @@ def mask_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES, mask: str =
 
         return texts.map(change, na_action="ignore")
 
-    changed = docs.withColumn("text", masked("text"))
+    changed = docs.withColumn("text", masked.asNondeterministic()("text"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("text").contains(mask), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return changed

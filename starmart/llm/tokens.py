@@ -12,7 +12,7 @@ import numpy as np
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 # Kept words per Python worker: about 200 bytes each.
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 500_000
 
 _SPACE = "\t\n\v\f\r \x85\xa0                　"
 # Runs of white space, within which a text is not cut at each space or line end.
