@@ -385,6 +385,11 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
     return scd2.product_versions(wb.raw.product_records, wb.raw.catalog_feeds, wb.params)
 
 
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's list price month by month over its version history."""
+    return scd2.price_history(scd2_apply(spark, root), DEFAULT_PARAMS)
+
+
 def scd2_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each sale with the product version valid on its order date."""
     wb = warehouse(spark, root)
@@ -423,6 +428,12 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).monthly_revenue
 
 
+def season_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per day in the sale season against the rest of the year, by category."""
+    wb = warehouse(spark, root)
+    return reports.season_uplift(wb.fact_sales, wb.dim_date, wb.dim_product, wb.dim_status)
+
+
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """Products ranked by delivered revenue within year, quarter and category."""
     return warehouse(spark, root).top_products

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Reference tables (geography, aliases, calendar events) are broadcast only
 # after counting them against this bound; larger ones use a shuffle join.
 REFERENCE_ROW_LIMIT = 100_000
@@ -24,6 +26,17 @@ def unique_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
     return dim.groupBy(natural).agg(F.max(key).alias(key))
 
 
+def stored_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
+    """``unique_lookup`` computed once into the shared checkpoint folder.
+
+    It is broadcast if it is small.  Else a join reads the stored keys straight
+    from a shuffle, with no aggregate in between, so that adaptive execution can
+    split the rows of a natural key that holds much of the data.
+    """
+    checkpoint_root(dim.sparkSession)
+    return broadcast_if_bounded(unique_lookup(dim, natural, key).checkpoint())
+
+
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -32,7 +45,6 @@ def lookup_key(
     key: str,
     on_missing: str = "null",
     default: Column | int | None = None,
-    dim_is_small: bool = False,
 ) -> DataFrame:
     """Add ``key`` to ``df`` by exact match of ``df[left_on]`` to ``dim[natural]``.
 
@@ -40,9 +52,7 @@ def lookup_key(
     fills ``default``, ``"null"`` leaves null.  The dimension is first reduced
     to its greatest key per natural key, so a lookup never adds rows.
     """
-    ref = unique_lookup(dim, natural, key).withColumnRenamed(natural, "_nat")
-    if dim_is_small:
-        ref = F.broadcast(ref)
+    ref = stored_lookup(dim, natural, key).withColumnRenamed(natural, "_nat")
     how = "inner" if on_missing == "drop" else "left"
     out = df.join(ref, df[left_on] == ref["_nat"], how).drop("_nat")
     if on_missing == "default":

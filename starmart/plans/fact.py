@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import clamped_delay, date_key, lit_dec, recode
 from ..operators.keys import dense_keys, position_bucket
-from ..operators.lookup import unique_lookup
+from ..operators.lookup import stored_lookup
 from ..settings import UNKNOWN_CITY, WarehouseParams
 from .dimensions import STATUS_KEYS, UNKNOWN_STATUS_KEY
 from .orders import unpivot_counts
@@ -53,13 +53,13 @@ def annotated_sales(
     # The calendar holds one row per day of a parameter range, so its size is bounded.
     cal = F.broadcast(dim_date.select(F.col("date_key").alias("_cal_key")).distinct())
     o = o.join(cal, o["date_key"] == cal["_cal_key"], "left")
-    prod = unique_lookup(dim_product, "product_id", "product_key").withColumnRenamed("product_id", "_pid")
+    prod = stored_lookup(dim_product, "product_id", "product_key").withColumnRenamed("product_id", "_pid")
     o = o.join(prod, o["product_id"] == prod["_pid"], "left")
-    cust = unique_lookup(dim_customer, "customer_id", "customer_key").withColumnRenamed("customer_id", "_cid")
+    cust = stored_lookup(dim_customer, "customer_id", "customer_key").withColumnRenamed("customer_id", "_cid")
     o = o.join(cust, o["customer_id"] == cust["_cid"], "left")
-    reg = unique_lookup(dim_region, "city", "region_key").withColumnRenamed("city", "_rcity")
+    reg = stored_lookup(dim_region, "city", "region_key").withColumnRenamed("city", "_rcity")
     o = o.join(reg, o["delivery_city"] == reg["_rcity"], "left")
-    cour = unique_lookup(dim_courier, "courier_id", "courier_key").withColumnRenamed("courier_id", "_kid")
+    cour = stored_lookup(dim_courier, "courier_id", "courier_key").withColumnRenamed("courier_id", "_kid")
     o = o.join(cour, o["courier_id"] == cour["_kid"], "left")
     fallback = region_fallback_key(dim_region)
     return o.select(
@@ -80,7 +80,7 @@ def annotated_sales(
         lit_dec("0", 8, 2).alias("shipping_cost"),
         clamped_delay("order_date", "delivery_date").alias("delay_days"),
         lit_dec("0", 5, 2).alias("discount_pct"),
-        F.lit(params.run_ts).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(params.run_ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         status_key(F.col("status")).alias("status_key"),
     )
 

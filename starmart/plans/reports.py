@@ -8,13 +8,13 @@ broadcasts them only when their measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED, WarehouseParams
 
 
-def _sum_money(col: str, type_name: str = "decimal(22,2)"):
+def _sum_money(col: Column | str, type_name: str = "decimal(22,2)"):
     return F.sum(col).cast(type_name)
 
 
@@ -148,3 +148,27 @@ def approx_monthly_active_customers(
     return joined.groupBy("year", "month").agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("active_customers_estimate")
     )
+
+
+def season_uplift(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Delivered revenue per day in the sale season against the rest of the year, by year and category.
+
+    Days count whether or not anything was sold; the uplift is null when one of
+    the two parts of the year has no days or the rest of it no revenue.
+    """
+    season = F.col("in_season")
+    days = dim_date.groupBy("year").agg(F.count_if(season).cast("int").alias("season_days"), F.count_if(~season).cast("int").alias("other_days"))
+    revenue = (
+        fact.join(_status_filter(dim_status, STATUS_DELIVERED), "status_key")
+        .join(F.broadcast(dim_date.select("date_key", "year", "in_season")), "date_key")
+        .join(dim_product.select("product_key", "category"), "product_key")
+        .groupBy("year", "category")
+        .agg(
+            _sum_money(F.when(season, F.col("gross_amount")).otherwise(0)).alias("season_revenue"),
+            _sum_money(F.when(~season, F.col("gross_amount")).otherwise(0)).alias("other_revenue"),
+        )
+    )
+    per_day = [F.try_divide(F.col(f"{part}_revenue").cast("double"), F.col(f"{part}_days")) for part in ("season", "other")]
+    return revenue.join(F.broadcast(days), "year").select(
+        "year", "category", "season_revenue", "other_revenue", "season_days", "other_days", F.try_divide(*per_day).alias("uplift")
+    )

@@ -57,6 +57,22 @@ def product_versions(records: DataFrame, feeds: DataFrame, params: WarehousePara
     ).select(*VERSION_COLUMNS)
 
 
+def price_history(versions: DataFrame, params: WarehouseParams) -> DataFrame:
+    """Each product's list price month by month, as valid on the month's last day.
+
+    Months run from the start of first versions to the month of the run.  A
+    version is spread over the months whose last day it covers, so no product is
+    joined with all months.
+    """
+    first, last = F.trunc(lit_date(params.unknown_member_valid_from), "month"), F.trunc(lit_date(params.run_ts.date()), "month")
+    # The first month that ends on or after valid_from, and the last that ends before valid_to.
+    begins = F.greatest(first, F.trunc("valid_from", "month"))
+    ends = F.least(last, F.add_months(F.trunc("valid_to", "month"), -1))
+    spread = versions.where(begins <= ends).select("product_id", "version", "list_price", F.explode(F.sequence(begins, ends, F.expr("interval 1 month"))).alias("month"))
+    latest = spread.groupBy("product_id", "month").agg(F.max(F.struct("version", "list_price")).alias("v"))
+    return latest.select("product_id", "month", F.col("v.version").cast("int").alias("version"), F.col("v.list_price").cast("decimal(10,2)").alias("list_price"))
+
+
 def version_lookup(fact: DataFrame, dim_product: DataFrame, versions: DataFrame) -> DataFrame:
     """Each sale with the version of its product valid on the order date.
 

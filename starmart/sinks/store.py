@@ -71,11 +71,15 @@ class WarehouseStore:
         self.spark.sql(f"CREATE TABLE {table} {cols}USING parquet LOCATION '{path}'{note}")
 
     def declare(self) -> None:
-        """Create the namespaces and the seven typed warehouse tables at this location."""
+        """Create the namespaces, and those of the seven typed warehouse tables that do not exist yet.
+
+        A table that exists stays where it is, with its rows: only a load replaces them.
+        """
         for ns in (*NAMESPACES, AUDIT):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-            self._point(self.qualified(WAREHOUSE, name), self.path(WAREHOUSE, name), ddl_columns(schema), TABLE_COMMENTS.get(name))
+            if not self.spark.catalog.tableExists(self.qualified(WAREHOUSE, name)):
+                self._point(self.qualified(WAREHOUSE, name), self.path(WAREHOUSE, name), ddl_columns(schema), TABLE_COMMENTS.get(name))
 
     def table(self, name: str) -> DataFrame:
         ns = WAREHOUSE if name in schemas.WAREHOUSE_SCHEMAS else REPORTING

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,12 @@ class CleanedOrdersStore:
         return f"{self.path}/log"
 
     def _log(self) -> DataFrame | None:
+        """The log, or None before the first merge; any other failure to read it stops the merge."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-        except Exception:
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _latest(self):
