@@ -20,7 +20,7 @@ from .plans import rebuild
 from .plans.build import WarehouseBuild
 from .session import fresh_workspace
 from .settings import DEFAULT_PARAMS, WarehouseParams
-from .sinks.store import DIMENSIONS, WarehouseStore
+from .sinks.store import AUDIT, BUILT, DIMENSIONS, REPORTING, WarehouseStore, column_defaults
 from .sources.tables import RawTables
 
 
@@ -29,6 +29,19 @@ def warehouse(spark: SparkSession, root: str, params: WarehouseParams = DEFAULT_
     return WarehouseBuild(RawTables(spark, root), params, materialize=True)
 
 
+def _store(spark: SparkSession, label: str) -> tuple[WarehouseStore, str]:
+    work = fresh_workspace(spark, label)
+    return WarehouseStore(spark, f"{work}/store"), f"{work}/work"
+
+
+def _keep(spark: SparkSession, namespace: str, name: str, df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Replace the stored table ``name``, and its counts in ``audit``; returns the stored rows."""
+    store, _ = _store(spark, name)
+    if counts is not None:
+        store.save(AUDIT, f"{name}_counts", counts)
+    return store.save(namespace, name, df)
+
+
 def _lines(wb: WarehouseBuild) -> DataFrame:
     """Raw order lines with exact copies (same line_no) counted once."""
     return wb.raw.order_rows.dropDuplicates(["line_no"])
@@ -218,18 +231,29 @@ def impute_group_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    """One valid, typed row per order id."""
-    return warehouse(spark, root).clean_orders
+    """One valid, typed row per order id; stored, with the lines that each rule removed or changed."""
+    wb = warehouse(spark, root)
+    counts = orders.order_audit_counts(wb.raw.order_rows, wb.evaluated_orders)
+    return _keep(spark, BUILT, "clean_orders", wb.clean_orders, counts)
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned row per kept customer account."""
-    return warehouse(spark, root).clean_customers
+    """One cleaned row per kept customer account; stored, with the accounts that each rule removed or changed."""
+    wb = warehouse(spark, root)
+    counts = customers.customer_audit_counts(wb.raw.shoppers, wb.clean_customers)
+    return _keep(spark, BUILT, "clean_customers", wb.clean_customers, counts)
+
+
+def customer_identity_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's surviving account and its own delivered orders."""
+    wb = warehouse(spark, root)
+    return customers.customer_identity_map(wb.raw.shoppers, wb.clean_orders)
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
-    """One current, cleaned record per product."""
-    return warehouse(spark, root).clean_products
+    """One current, cleaned record per product; stored, with counts of inactive products and filled prices."""
+    wb = warehouse(spark, root)
+    return _keep(spark, BUILT, "clean_products", wb.clean_products, products.product_audit_counts(wb.products_with_flags))
 
 
 # ------------------------------------------------------------------ conform and lookups
@@ -375,14 +399,16 @@ def add_unknown_member(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact."""
-    return warehouse(spark, root).fact_sales
+    """The sales fact; stored, with the orders dropped and the keys not found."""
+    wb = warehouse(spark, root)
+    return _keep(spark, BUILT, "fact_sales", wb.fact_sales, fact.fact_audit_counts(wb.annotated_sales))
 
 
 def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
-    """Product history: one row per version opened by a tracked change."""
+    """Stored product history: one row per version opened by a tracked change; replaced versions stay, closed."""
     wb = warehouse(spark, root)
-    return scd2.product_versions(wb.raw.product_records, wb.raw.catalog_feeds, wb.params)
+    versions = scd2.product_versions(wb.raw.product_records, wb.raw.catalog_feeds, wb.params)
+    return _keep(spark, BUILT, "product_versions", versions)
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +451,7 @@ def modal_city(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Delivered revenue by month, season, region, zone and category."""
-    return warehouse(spark, root).monthly_revenue
+    return _keep(spark, REPORTING, "monthly_revenue", warehouse(spark, root).monthly_revenue)
 
 
 def season_uplift(spark: SparkSession, root: str) -> DataFrame:
@@ -436,12 +462,19 @@ def season_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """Products ranked by delivered revenue within year, quarter and category."""
-    return warehouse(spark, root).top_products
+    return _keep(spark, REPORTING, "top_products", warehouse(spark, root).top_products)
 
 
 def courier_performance(spark: SparkSession, root: str) -> DataFrame:
     """Courier deliveries, mean delay and late share per month."""
-    return warehouse(spark, root).courier_performance
+    return _keep(spark, REPORTING, "courier_performance", warehouse(spark, root).courier_performance)
+
+
+def category_trend_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue year over year by the category and brand that products had when sold."""
+    wb = warehouse(spark, root)
+    versions = scd2.product_versions(wb.raw.product_records, wb.raw.catalog_feeds, wb.params)
+    return reports.category_trend_as_sold(scd2.sold_versions(wb.fact_sales, wb.dim_product, versions), wb.dim_status)
 
 
 def measure_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -563,7 +596,24 @@ def quarantine_rejected_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line that yields no sale, with the first rule it failed."""
     from .plans.audit import quarantine
 
-    return quarantine(warehouse(spark, root))
+    return _keep(spark, AUDIT, "quarantined_order_lines", quarantine(warehouse(spark, root)))
+
+
+def quarantine_dimension_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of newly built dimensions that break a column rule, stored before any dimension is."""
+    wb = warehouse(spark, root)
+    broken = quality.quarantine_dimension_rows(wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_courier)
+    return _keep(spark, AUDIT, "forbidden_dimension_rows", broken)
+
+
+def warehouse_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Type, default, nulls and distinct values of every column of the built warehouse tables."""
+    store, _ = _store(spark, "dictionary")
+    store.declare()
+    wb = warehouse(spark, root)
+    built = {**wb.dimensions(), "fact_sales": wb.fact_sales}
+    del built["dim_status"]  # fixed rows, the same in every warehouse
+    return quality.data_dictionary(built, column_defaults(wb.params))
 
 
 def reconcile_reports_to_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -577,11 +627,6 @@ def reconcile_reports_to_fact(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ stored warehouse
 
 
-def _store(spark: SparkSession, label: str) -> tuple[WarehouseStore, str]:
-    work = fresh_workspace(spark, label)
-    return WarehouseStore(spark, f"{work}/store"), f"{work}/work"
-
-
 def load_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Replace every stored dimension's rows; returns each stored row count."""
     store, _ = _store(spark, "load-dimension")
@@ -610,8 +655,8 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse, then recompute and overwrite the three stored reports."""
     store, work = _store(spark, "refresh-reports")
     store.declare()
-    wb = rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS, work)
-    wb = rebuild.load_dimensions(wb, store, work)
+    wb = rebuild.staged_dimensions(rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS, work), work)
+    wb = rebuild.load_dimensions(wb, store)
     rebuild.load_fact(wb, store, work)
     stored = rebuild.refresh_reports(wb, store)
     return rebuild.object_counts(store, list(stored)).withColumnRenamed("object_name", "report_name")

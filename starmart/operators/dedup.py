@@ -23,14 +23,12 @@ def keep_greatest(
     df: DataFrame,
     keys: Sequence[Column | str],
     order: Sequence[Column | str],
-    key_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys``: the row whose ``order`` tuple is greatest.
 
     ``order`` is compared left to right with nulls smallest, so callers add
     tie-breakers until the order is total.  All columns of ``df`` are
-    returned unchanged, in their original order.  ``key_names`` is accepted
-    for callers that name computed keys; it does not change the result.
+    returned unchanged, in their original order.
     """
     w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(*[_c(o).desc_nulls_last() for o in order])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -6,8 +6,8 @@ target order (a coarse prefix of the sort key), numbered inside each bucket
 by a partitioned window, and shifted by the running size of all earlier
 buckets.  Only the small table of bucket sizes is ordered globally.
 
-The input is shuffled once by bucket; the bucket sizes and the numbering
-both read that one shuffle.  Choose buckets whose size is bounded: for a
+The bucket sizes and the numbering each read the input, so store an input that
+is costly to compute first.  Choose buckets whose size is bounded: for a
 unique position column, ``position div width`` holds at most ``width`` rows,
 so no bucket can take a hot share of the data.
 """
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def _c(x: Column | str) -> Column:
@@ -38,7 +38,7 @@ def dense_keys(
     ``bucket`` must be a coarsening of ``order``: sorting by ``bucket`` and
     then ``order`` gives the same sequence as sorting by ``order`` alone.
     """
-    b = df.withColumn("_bk", F.struct(*[_c(x) for x in bucket])).repartition("_bk")
+    b = df.withColumn("_bk", F.struct(*[_c(x) for x in bucket]))
     sizes = b.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

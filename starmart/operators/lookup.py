@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import store_once
 
 # Reference tables (geography, aliases, calendar events) are broadcast only
 # after counting them against this bound; larger ones use a shuffle join.
@@ -27,14 +27,13 @@ def unique_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
 
 
 def stored_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
-    """``unique_lookup`` computed once into the shared checkpoint folder.
+    """``unique_lookup`` computed once into a shared folder.
 
     It is broadcast if it is small.  Else a join reads the stored keys straight
     from a shuffle, with no aggregate in between, so that adaptive execution can
     split the rows of a natural key that holds much of the data.
     """
-    checkpoint_root(dim.sparkSession)
-    return broadcast_if_bounded(unique_lookup(dim, natural, key).checkpoint())
+    return broadcast_if_bounded(store_once(unique_lookup(dim, natural, key), "lookup"))
 
 
 def lookup_key(

@@ -21,8 +21,3 @@ def in_any_range(days: DataFrame, day_col: str, ranges: DataFrame, out: str) ->
     )
     joined = days.join(covered, days[day_col] == covered["_day"], "left").drop("_day")
     return joined.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
-
-
-def calendar_days(start: Column, end: Column, spark) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, column ``d``."""
-    return spark.range(1).select(F.explode(F.sequence(start, end)).alias("d"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED
@@ -57,43 +57,39 @@ def quarantine(wb: WarehouseBuild) -> DataFrame:
     return superseded.unionByName(invalid).unionByName(dropped)
 
 
-def _total(df: DataFrame, col: str | None) -> DataFrame:
-    expr = F.count(F.lit(1)) if col is None else F.sum(col)
-    return df.agg(expr.cast("decimal(22,2)").alias("t"))
+# Report measures and the fact column that each sums; None counts sales.
+RECONCILED = {
+    "monthly_revenue": {"gross_revenue": "gross_amount", "net_revenue": "net_amount", "units": "quantity", "order_count": None},
+    "top_products": {"units": "quantity", "gross_revenue": "gross_amount"},
+    "courier_performance": {"deliveries": None},
+}
 
 
 def reconcile(reports: dict[str, DataFrame], fact: DataFrame, dim_status: DataFrame) -> DataFrame:
-    """Sum of each report measure next to the same sum over the matching sales."""
+    """Sum of each report measure next to the same sum over the matching sales.
+
+    Each report and the fact are read once.
+    """
     codes = F.broadcast(dim_status.select("status_key", "status_code"))
-    with_code = fact.join(codes, "status_key", "left")
-    delivered = with_code.where(F.col("status_code") == STATUS_DELIVERED)
-    handed = with_code.where(
+    delivered = F.col("status_code") == STATUS_DELIVERED
+    handed = (
         F.col("status_code").isin(STATUS_DELIVERED, STATUS_RETURNED)
         & F.col("delay_days").isNotNull()
         & F.col("courier_key").isNotNull()
     )
-    pairs = [
-        ("monthly_revenue", "gross_revenue", "gross_amount", delivered),
-        ("monthly_revenue", "net_revenue", "net_amount", delivered),
-        ("monthly_revenue", "units", "quantity", delivered),
-        ("monthly_revenue", "order_count", None, delivered),
-        ("top_products", "units", "quantity", delivered),
-        ("top_products", "gross_revenue", "gross_amount", delivered),
-        ("courier_performance", "deliveries", None, handed),
-    ]
-    rows = []
-    for report, measure, fact_col, sales in pairs:
-        r = _total(reports[report], measure).select(F.col("t").alias("report_total"))
-        f = _total(sales, fact_col).select(F.col("t").alias("fact_total"))
-        rows.append(
-            r.select(
-                F.lit(report).alias("report_name"),
-                F.lit(measure).alias("measure"),
-                "report_total",
-                f.scalar().alias("fact_total"),
-            )
-        )
-    out = rows[0]
-    for p in rows[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def total(amount: Column) -> Column:
+        return F.sum(amount).cast("decimal(22,2)")
+
+    sums, parts = [], []
+    for report, measures in RECONCILED.items():
+        matching = handed if report == "courier_performance" else delivered
+        for measure, column in measures.items():
+            counted = F.when(matching, F.lit(1) if column is None else F.col(column))
+            amount = total(counted) if column else F.coalesce(total(counted), F.lit(0).cast("decimal(22,2)"))
+            sums.append(F.struct(F.lit(report).alias("report_name"), F.lit(measure).alias("measure"), amount.alias("fact_total")))
+        found = reports[report].agg(*[total(F.col(m)).alias(m) for m in measures])
+        parts.append(found.unpivot([], list(measures), "measure", "report_total").withColumn("report_name", F.lit(report)))
+    expected = fact.join(codes, "status_key", "left").agg(F.array(*sums).alias("sums")).select(F.inline("sums"))
+    stated = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stated.join(expected, ["report_name", "measure"]).select("report_name", "measure", "report_total", "fact_total")

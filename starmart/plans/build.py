@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store_once
 from ..settings import DEFAULT_PARAMS, WarehouseParams
 from ..sources.tables import RawTables
 from . import conform, customers, dimensions, fact, orders, products, reports, segments
@@ -36,32 +37,18 @@ class WarehouseBuild:
         self._overrides = dict(overrides or {})
 
     def _get(self, name: str, make, shared: bool = True):
-        """An override if given; else the derived table, checkpointed when shared and materializing."""
+        """An override if given; else the derived table, stored once when shared and materializing."""
         if name in self._overrides:
             return self._overrides[name]
         df = make()
         if self.materialize and shared:
-            from ..session import checkpoint_root
-
-            checkpoint_root(self.spark)
-            df = df.checkpoint()
+            df = store_once(df, name)
         return df
 
     def with_tables(self, **tables: DataFrame) -> "WarehouseBuild":
         """A build that uses the given (for example stored) tables instead of deriving them."""
         return WarehouseBuild(self.raw, self.params, {**self._overrides, **tables}, self.materialize)
 
-    def checkpointed(self) -> "WarehouseBuild":
-        """A build that computes each shared table once into the checkpoint folder.
-
-        Cleaned orders feed the courier dimension, the customer segments and
-        the fact; dimensions feed the fact and every report.  Each such table
-        is written once, on first use, to the session's reliable checkpoint
-        folder, and later reads start from those files: the raw inputs are
-        not re-read and the lineage a lost executor must replay stays short.
-        """
-        return WarehouseBuild(self.raw, self.params, self._overrides, True)
-
     # ---------------------------------------------------------- conform
     @cached_property
     def alias_dictionary(self) -> DataFrame:

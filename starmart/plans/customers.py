@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions import lit_date, parse_iso_date, recode, strip_ws, title_case
 from ..operators.dedup import keep_greatest
-from ..settings import UNKNOWN_LABEL, WarehouseParams
+from ..session import store_once
+from ..settings import STATUS_DELIVERED, UNKNOWN_LABEL, WarehouseParams
 from .orders import unpivot_counts
 
 # Raw gender encodings (lower-cased and trimmed) and the code they mean.
@@ -43,7 +44,6 @@ def dedup_latest_by_email(shoppers: DataFrame) -> DataFrame:
         shoppers,
         [email_group()],
         [signup.isNull(), signup, F.col("line_no")],
-        key_names=["_email_key"],
     )
 
 
@@ -106,6 +106,34 @@ def clean_customers(shoppers: DataFrame, params: WarehouseParams) -> DataFrame:
     )
 
 
+def customer_identity_map(shoppers: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Every account with the person's surviving account and its own delivered orders.
+
+    Only accounts that share a well-shaped email merge; those with a missing,
+    placeholder or malformed one survive as they are.  The surviving accounts are
+    stored first, so that a join can split the accounts of a much used email.
+    """
+    group = F.when(email_group().rlike(EMAIL_PATTERN), email_group())
+    accounts = shoppers.select("customer_id", group.alias("_email"))
+    kept = dedup_latest_by_email(shoppers.where(group.isNotNull()))
+    kept = store_once(kept.select(email_group().alias("_kept"), F.col("customer_id").alias("_survivor")), "survivors")
+    delivered = (
+        clean_orders.where(F.col("status") == STATUS_DELIVERED)
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum("gross_amount").alias("_revenue"))
+    )
+    return (
+        accounts.join(kept, F.col("_email") == F.col("_kept"), "left")
+        .join(delivered, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("_survivor", "customer_id").alias("surviving_customer_id"),
+            F.coalesce("_orders", F.lit(0)).cast("long").alias("delivered_orders"),
+            F.coalesce("_revenue", F.lit(0)).cast("decimal(22,2)").alias("delivered_revenue"),
+        )
+    )
+
+
 def customer_audit_counts(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Rows removed or changed by each customer rule, as (dataset, rule, row_count).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import date_key, lit_date, lit_dec
+from ..functions import date_key, lit_date
 from ..operators.aggregates import modal_value
 from ..operators.keys import dense_keys, position_bucket
 from ..operators.ranges import in_any_range
@@ -180,7 +180,3 @@ def dim_courier(clean_orders: DataFrame) -> DataFrame:
         F.lit(UNKNOWN_TRANSPORT).alias("transport_type"),
         F.when(unknown, F.lit(UNKNOWN_COURIER_ZONE)).otherwise(F.col("_zone")).alias("coverage_zone"),
     )
-
-
-def money_zero(precision: int, scale: int = 2):
-    return lit_dec("0", precision, scale)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions import lit_dec, parse_decimal, parse_mixed_date, recode, round_money, strip_ws
 from ..operators.dedup import keep_last_in_file_order
 from ..settings import (
@@ -187,6 +186,3 @@ def unpivot_counts(one_row: DataFrame, dataset: str, rules: list[tuple[str, Colu
     return one_row.select(F.explode(arr).alias("r")).select(
         F.lit(dataset).alias("dataset"), "r.rule", "r.row_count"
     )
-
-
-CLEAN_ORDER_COLUMNS = [f.name for f in schemas.CLEAN_ORDERS.fields]

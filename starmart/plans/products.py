@@ -24,7 +24,7 @@ def parse_active_flag(c: Column | str) -> Column:
 def current_records(records: DataFrame) -> DataFrame:
     """Each product's record from its latest feed (ties: greatest feed_id), last position."""
     return keep_greatest(
-        records, ["product_id"], ["received_at", "feed_id", "position"], key_names=["_pid"]
+        records, ["product_id"], ["received_at", "feed_id", "position"]
     )
 
 
@@ -112,7 +112,7 @@ def product_audit_counts(cleaned_with_flags: DataFrame) -> DataFrame:
 def versioned_records(records: DataFrame) -> DataFrame:
     """Per feed and product, the record that counts (last position), cleaned without imputation."""
     per_feed = keep_greatest(
-        records, ["feed_id", "product_id"], ["position"], key_names=["_f", "_p"]
+        records, ["feed_id", "product_id"], ["position"]
     )
     return per_feed.select(
         "product_id",

@@ -25,31 +25,21 @@ from .segments import BRONZE, GOLD, SILVER
 
 STATUS_CODES = (STATUS_DELIVERED, STATUS_CANCELLED, STATUS_RETURNED, STATUS_IN_PROGRESS, STATUS_UNKNOWN)
 
-CHECK_NAMES = (
-    "check_orphan_dates",
-    "check_orphan_products",
-    "check_orphan_customers",
-    "check_orphan_regions",
-    "check_quantities",
-    "check_amounts",
-    "check_statuses",
-    "check_duplicate_products",
-    "check_duplicate_customers",
-    "check_vat",
-)
-
-
 def _one(name: str, count_df: DataFrame) -> DataFrame:
     """Name a one-column, one-row count."""
     return count_df.toDF("_v").select(F.lit(name).alias("check_name"), F.col("_v").cast("long").alias("problem_count"))
 
 
 def orphan_count(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = None) -> DataFrame:
-    """Facts whose key matches no dimension key; a null key is an orphan too."""
-    dim_key = dim_key or key
-    keys = dim.select(F.col(dim_key).alias("_dk")).distinct()
-    orphans = fact.select(key).join(keys, F.col(key) == F.col("_dk"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)))
+    """Facts whose key matches no dimension key; a null key is an orphan too.
+
+    Sales are counted per key first, so the rows of a best-selling product never
+    meet in one task.
+    """
+    keys = dim.select(F.col(dim_key or key).alias("_dk"))
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_key.join(keys, F.col(key) == F.col("_dk"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)))
 
 
 def check_orphan_dates(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -68,13 +58,26 @@ def check_orphan_regions(fact: DataFrame, dim_region: DataFrame) -> DataFrame:
     return _one("check_orphan_regions", orphan_count(fact, "region_key", dim_region))
 
 
+def bad_quantity() -> Column:
+    return F.col("quantity") <= 0
+
+
+def bad_amount() -> Column:
+    return (F.col("gross_amount") <= 0) | (F.col("net_amount") <= 0)
+
+
+def bad_vat(params: WarehouseParams) -> Column:
+    """True where |gross - (1 + rate) x net| exceeds the tolerance, in exact decimals."""
+    factor = lit_dec(1, 4, 0) + lit_dec(params.vat_rate, 6, 4)
+    return F.abs(F.col("gross_amount") - factor * F.col("net_amount")) > lit_dec(params.vat_tolerance, 6, 4)
+
+
 def check_quantities(fact: DataFrame) -> DataFrame:
-    return _one("check_quantities", fact.agg(F.count_if(F.col("quantity") <= 0)))
+    return _one("check_quantities", fact.agg(F.count_if(bad_quantity())))
 
 
 def check_amounts(fact: DataFrame) -> DataFrame:
-    bad = (F.col("gross_amount") <= 0) | (F.col("net_amount") <= 0)
-    return _one("check_amounts", fact.agg(F.count_if(F.coalesce(bad, F.lit(False)))))
+    return _one("check_amounts", fact.agg(F.count_if(bad_amount())))
 
 
 def check_statuses(fact: DataFrame, dim_status: DataFrame) -> DataFrame:
@@ -100,11 +103,8 @@ def check_duplicate_customers(dim_customer: DataFrame) -> DataFrame:
 
 
 def check_vat(fact: DataFrame, params: WarehouseParams) -> DataFrame:
-    """Sales where |gross - (1 + rate) x net| exceeds the tolerance, in exact decimals."""
-    factor = lit_dec(1, 4, 0) + lit_dec(params.vat_rate, 6, 4)
-    diff = F.abs(F.col("gross_amount") - factor * F.col("net_amount"))
-    bad = diff > lit_dec(params.vat_tolerance, 6, 4)
-    return _one("check_vat", fact.agg(F.count_if(F.coalesce(bad, F.lit(False)))))
+    """Sales whose gross amount disagrees with net plus VAT."""
+    return _one("check_vat", fact.agg(F.count_if(bad_vat(params))))
 
 
 def integrity_report(
@@ -116,23 +116,20 @@ def integrity_report(
     dim_status: DataFrame,
     params: WarehouseParams,
 ) -> DataFrame:
-    """All ten integrity checks, one row each."""
+    """All ten integrity checks, one row each; the rules on a sale's own values share one pass."""
+    rules = {"check_quantities": bad_quantity(), "check_amounts": bad_amount(), "check_vat": bad_vat(params)}
+    own_values = fact.agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()])
     parts = [
         check_orphan_dates(fact, dim_date),
         check_orphan_products(fact, dim_product),
         check_orphan_customers(fact, dim_customer),
         check_orphan_regions(fact, dim_region),
-        check_quantities(fact),
-        check_amounts(fact),
         check_statuses(fact, dim_status),
         check_duplicate_products(dim_product),
         check_duplicate_customers(dim_customer),
-        check_vat(fact, params),
+        own_values.unpivot([], list(rules), "check_name", "problem_count"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 # ---------------------------------------------------------------- constraints
@@ -161,9 +158,8 @@ def _pk_rules(table: str, df: DataFrame, key: str) -> DataFrame:
 
 def _fk_rule(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, rule: str) -> DataFrame:
     """Non-null fact keys with no dimension row; null keys are skipped."""
-    keys = dim.select(F.col(dim_key).alias("_dk")).distinct()
-    orphans = fact.select(key).where(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_dk"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("v")).select(
+    orphans = orphan_count(fact.where(F.col(key).isNotNull()), key, dim, dim_key)
+    return orphans.toDF("v").select(
         F.lit("fact_sales").alias("table_name"), F.lit(rule).alias("rule"), F.col("v").cast("long").alias("violations")
     )
 
@@ -251,3 +247,86 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return _union(parts)
+
+
+# ---------------------------------------------------------------- column rules
+
+REQUIRED_TEXTS = ("product_id", "product_name", "customer_id")
+# Characters a stored text may have; None: any number.  Other texts may have 100.
+TEXT_LIMITS = {
+    "age_band": 10,
+    "product_id": 20,
+    "customer_id": 20,
+    "courier_id": 20,
+    "segment": 20,
+    "origin_country": 50,
+    "acquisition_channel": 50,
+    "geo_zone": 50,
+    "country": 50,
+    "transport_type": 50,
+    "product_name": 200,
+    "full_name": 200,
+    "gender": None,
+}
+OTHER_TEXT_LIMIT = 100
+
+
+def forbidden_rows(table: str, df: DataFrame, key: str) -> DataFrame:
+    """Each broken column rule of each row of a dimension, with the offending text.
+
+    Texts are measured in characters as stored; exactly the limit passes.
+    """
+    broken = []
+    for name in (f.name for f in df.schema.fields if f.dataType.typeName() == "string"):
+        rules = []
+        if name in REQUIRED_TEXTS or (table, name) == ("dim_region", "city"):
+            rules.append(("not_null", F.col(name).isNull()))
+        if name == "segment":
+            rules.append(("not_allowed", ~F.col(name).isin(GOLD, SILVER, BRONZE)))
+        limit = TEXT_LIMITS.get(name, OTHER_TEXT_LIMIT)
+        if limit is not None:
+            rules.append(("too_long", F.length(name) > limit))
+        broken += [
+            F.when(is_broken, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.col(name).alias("value")))
+            for rule, is_broken in rules
+        ]
+    found = df.select(F.col(key).cast("long").alias("row_key"), F.explode(F.array_compact(F.array(*broken))).alias("b"))
+    return found.select(F.lit(table).alias("table_name"), "row_key", "b.column_name", "b.rule", "b.value")
+
+
+def quarantine_dimension_rows(
+    dim_product: DataFrame, dim_customer: DataFrame, dim_region: DataFrame, dim_courier: DataFrame
+) -> DataFrame:
+    """Rows of four dimensions that break a column rule, one row per broken rule."""
+    return _union([
+        forbidden_rows("dim_product", dim_product, "product_key"),
+        forbidden_rows("dim_customer", dim_customer, "customer_key"),
+        forbidden_rows("dim_region", dim_region, "region_key"),
+        forbidden_rows("dim_courier", dim_courier, "courier_key"),
+    ])
+
+
+def describe_columns(table: str, df: DataFrame, defaults: Iterable[str]) -> DataFrame:
+    """Position, type, default, nulls and exact distinct values of each column of a table."""
+    fields = df.schema.fields
+    measured = df.agg(*[
+        F.struct(F.count_if(F.col(f.name).isNull()).alias("nulls"), F.count_distinct(f.name).alias("values")).alias(f.name)
+        for f in fields
+    ])
+    rows = F.array(*[
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(i).alias("position"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.name in defaults).alias("has_default"),
+            F.col(f.name)["nulls"].alias("null_count"),
+            F.col(f.name)["values"].alias("distinct_count"),
+        )
+        for i, f in enumerate(fields, start=1)
+    ])
+    return measured.select(F.lit(table).alias("table_name"), F.inline(rows))
+
+
+def data_dictionary(tables: dict[str, DataFrame], defaults: Iterable[str]) -> DataFrame:
+    """``describe_columns`` of every table."""
+    return _union([describe_columns(name, df, defaults) for name, df in tables.items()])

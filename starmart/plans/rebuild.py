@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..settings import WarehouseParams
-from ..sinks.store import DIMENSIONS, FACT, REPORTS, WarehouseStore, conform_to
+from ..sinks.store import AUDIT, DIMENSIONS, FACT, REPORTING, REPORTS, WarehouseStore, conform_to
 from ..sources.tables import RawTables
 from . import audit, products, quality, reports
 from .build import WarehouseBuild
@@ -54,18 +54,15 @@ def staged_build(raw: RawTables, params: WarehouseParams, work: str) -> Warehous
     )
 
 
-def load_dimensions(wb: WarehouseBuild, store: WarehouseStore, work: str | None = None) -> WarehouseBuild:
-    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on.
-
-    With a ``work`` folder each dimension is staged there first, so checking
-    for empty input and loading it read the staged files instead of
-    computing the dimension twice.
-    """
+def staged_dimensions(wb: WarehouseBuild, work: str) -> WarehouseBuild:
+    """The build with its six dimensions stored under ``work``, not yet loaded."""
     built = wb.dimensions()
-    for name in DIMENSIONS:
-        df = built[name]
-        if work is not None:
-            df = stage(conform_to(df, schemas.WAREHOUSE_SCHEMAS[name]), f"{work}/{name}")
+    return wb.with_tables(**{n: stage(conform_to(built[n], schemas.WAREHOUSE_SCHEMAS[n]), f"{work}/{n}") for n in DIMENSIONS})
+
+
+def load_dimensions(wb: WarehouseBuild, store: WarehouseStore) -> WarehouseBuild:
+    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on."""
+    for name, df in wb.dimensions().items():
         store.load_table(name, df)
     return wb.with_tables(**{name: store.table(name) for name in DIMENSIONS})
 
@@ -107,7 +104,7 @@ def refresh_reports(wb: WarehouseBuild, store: WarehouseStore) -> dict[str, Data
     sb = stored_build(wb, store)
     fresh = sb.reports()
     for name in REPORTS:
-        store.save_report(name, fresh[name])
+        store.save(REPORTING, name, fresh[name])
     return {name: store.table(name) for name in REPORTS}
 
 
@@ -125,17 +122,21 @@ def object_counts(store: WarehouseStore, names) -> DataFrame:
 def full_rebuild(raw: RawTables, store: WarehouseStore, params: WarehouseParams, work: str) -> RebuildResult:
     """Clean, conform, model, load, refresh the reports, then audit what was stored."""
     store.declare()
-    wb = staged_build(raw, params, work)
-    wb = load_dimensions(wb, store, work)
+    wb = staged_dimensions(staged_build(raw, params, work), work)
+    forbidden = quality.quarantine_dimension_rows(wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_courier)
+    store.save(AUDIT, "forbidden_dimension_rows", forbidden)
+    wb = load_dimensions(wb, store)
+    # The fact, the cleaning counts and the quarantine all read the resolved orders.
+    wb = wb.with_tables(annotated_sales=stage(wb.annotated_sales, f"{work}/annotated_sales"))
     load_fact(wb, store, work)
     sb = stored_build(wb, store)
     refresh_reports(sb, store)
     integrity = quality.integrity_report(
         sb.fact_sales, sb.dim_date, sb.dim_product, sb.dim_customer, sb.dim_region, sb.dim_status, params
     )
-    store.save_audit("integrity_checks", integrity)
-    store.save_audit("cleaning_audit", audit.cleaning_audit(sb))
-    store.save_audit("quarantined_order_lines", audit.quarantine(sb))
+    store.save(AUDIT, "integrity_checks", integrity)
+    store.save(AUDIT, "cleaning_audit", audit.cleaning_audit(sb))
+    store.save(AUDIT, "quarantined_order_lines", audit.quarantine(sb))
     counts = object_counts(store, (*DIMENSIONS, FACT, *REPORTS))
     return RebuildResult(sb, store, counts, store.spark.table("audit.integrity_checks"))
 
@@ -143,9 +144,9 @@ def full_rebuild(raw: RawTables, store: WarehouseStore, params: WarehouseParams,
 def publish(raw: RawTables, store: WarehouseStore, params: WarehouseParams, run_dir: str) -> DataFrame:
     """Write a complete rebuild under ``run_dir`` and make it current only if every check passes.
 
-    Nothing in the catalog changes until all tables of the run are written
-    and audited; a stop at any earlier point leaves the current warehouse as
-    it was.  Returns one row per object with its run location, row count and
+    All tables of the run are written and audited first; then one row of the
+    store's log makes them current together.  A stop at any earlier point leaves
+    the published warehouse as it was; ``store.published_tables()`` reads it.  Returns one row per object with its run location, row count and
     whether the run was published, plus one row per failed check.
     """
     spark = raw.spark
@@ -170,7 +171,7 @@ def publish(raw: RawTables, store: WarehouseStore, params: WarehouseParams, run_
     failed = [r.check_name for r in checks.where(F.col("problem_count") > 0).select("check_name").collect()]
     ok = not failed
     if ok:
-        store.repoint(paths)
+        store.make_current(paths)
     rows = [(name, path, ok) for name, path in paths.items()]
     summary = spark.createDataFrame(rows, "object_name string, location string, published boolean")
     counts = None

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import date_from_key
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED, WarehouseParams
 
 
@@ -172,3 +173,21 @@ def season_uplift(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
     return revenue.join(F.broadcast(days), "year").select(
         "year", "category", "season_revenue", "other_revenue", "season_days", "other_days", F.try_divide(*per_day).alias("uplift")
     )
+
+
+def category_trend_as_sold(sales: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Delivered revenue by quarter, category and brand against the same quarter a year earlier.
+
+    ``sales`` carry the category and brand that their products had when sold.  The
+    year before is looked up among the grouped rows, of which there are few.
+    """
+    day = date_from_key("date_key")
+    grouped = (
+        sales.join(_status_filter(dim_status, STATUS_DELIVERED), "status_key")
+        .groupBy(F.year(day).alias("year"), F.quarter(day).alias("quarter"), "category", "brand")
+        .agg(F.sum("quantity").cast("long").alias("units"), _sum_money("gross_amount").alias("gross_revenue"))
+    )
+    year_before = Window.partitionBy("quarter", "category", "brand").orderBy("year").rangeBetween(-1, -1)
+    compared = grouped.withColumn("prior_year_revenue", F.max("gross_revenue").over(year_before))
+    ratio = F.try_divide(F.col("gross_revenue").cast("double"), F.col("prior_year_revenue").cast("double"))
+    return compared.withColumn("yoy_ratio", ratio)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import date_from_key, lit_date
+from ..operators.lookup import broadcast_if_bounded
+from ..session import store_once
 from ..settings import WarehouseParams
 from .products import versioned_records
 
@@ -73,21 +75,21 @@ def price_history(versions: DataFrame, params: WarehouseParams) -> DataFrame:
     return latest.select("product_id", "month", F.col("v.version").cast("int").alias("version"), F.col("v.list_price").cast("decimal(10,2)").alias("list_price"))
 
 
-def version_lookup(fact: DataFrame, dim_product: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each sale with the version of its product valid on the order date.
+def sold_versions(fact: DataFrame, dim_product: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with all columns of its product's version valid on the order date.
 
-    An equi-join on product id with a range condition: each product has few
-    versions, so a hot product multiplies its rows by its version count only
-    before the range filter keeps exactly one.
+    Versions get their product key and are stored first.  The sales are then
+    joined once, straight from their shuffle, so that adaptive execution can split
+    the sales of a best-selling product; the date range keeps one version a sale.
     """
-    ids = dim_product.select("product_key", "product_id")
-    sales = fact.select("sale_id", "product_key", date_from_key("date_key").alias("_d")).join(ids, "product_key")
-    v = versions.select(
-        F.col("product_id").alias("_vpid"), "version", "list_price", "valid_from", "valid_to"
-    )
-    cond = (
-        (sales["product_id"] == v["_vpid"])
-        & (v["valid_from"] <= sales["_d"])
-        & (sales["_d"] < v["valid_to"])
-    )
-    return sales.join(v, cond, "inner").select("sale_id", "product_id", "version", "list_price")
+    keyed = versions.join(dim_product.select("product_id", F.col("product_key").alias("_key")), "product_id")
+    keyed = broadcast_if_bounded(store_once(keyed, "versions"))
+    day = date_from_key("date_key")
+    return fact.join(
+        keyed, (F.col("product_key") == F.col("_key")) & (F.col("valid_from") <= day) & (day < F.col("valid_to"))
+    ).drop("_key")
+
+
+def version_lookup(fact: DataFrame, dim_product: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with the version and list price of its product on the order date."""
+    return sold_versions(fact, dim_product, versions).select("sale_id", "product_id", "version", "list_price")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every session running the warehouse should have.
 SESSION_CONF = {
@@ -54,6 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise WorkspaceError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
@@ -64,3 +65,14 @@ def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def store_once(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a fresh shared folder and return the stored copy.
+
+    Later reads start from these files: they prune columns, push filters down, and
+    a lost executor replays nothing from before.
+    """
+    path = f"{fresh_workspace(df.sparkSession, label)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Readers of the raw inputs: declared-schema Parquet tables and raw export files."""
 
+from .exports import read_export_files
 from .tables import MissingColumnError, RawTables, flatten_catalog_feeds, read_declared, table_path
 
-__all__ = ["MissingColumnError", "RawTables", "flatten_catalog_feeds", "read_declared", "table_path"]
+__all__ = ["MissingColumnError", "RawTables", "flatten_catalog_feeds", "read_declared", "read_export_files", "table_path"]

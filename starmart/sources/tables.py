@@ -60,26 +60,24 @@ def scan_shoppers(df: DataFrame) -> DataFrame:
     return df.select(*[f.name for f in schemas.SHOPPERS.fields])
 
 
-def flatten_catalog_feeds(feeds: DataFrame) -> DataFrame:
-    """One row per product record of each feed, in list order from 1.
+def flatten_catalog_feeds(feeds: DataFrame, keep: tuple[str, ...] = ("feed_id", "received_at")) -> DataFrame:
+    """One row per product record of each feed, in list order from 1, with the ``keep`` columns of the feed.
 
     A feed whose product list is null stops the read; an empty list gives no
     rows; repeated records give one row each.
     """
     guarded = feeds.select(
-        "feed_id",
-        "received_at",
+        *keep,
         F.when(
             F.col("products").isNull(),
-            F.raise_error(F.concat(F.lit("catalog feed without products field: "), F.col("feed_id").cast("string"))),
+            F.raise_error(F.concat(F.lit("catalog feed without products field: "), F.col(keep[0]).cast("string"))),
         )
         .otherwise(F.col("products"))
         .alias("products"),
     )
-    exploded = guarded.select("feed_id", "received_at", F.posexplode("products").alias("pos", "p"))
+    exploded = guarded.select(*keep, F.posexplode("products").alias("pos", "p"))
     return exploded.select(
-        "feed_id",
-        "received_at",
+        *keep,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("p.product_id").alias("product_id"),
         F.col("p.name").alias("product_name"),
