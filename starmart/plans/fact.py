@@ -8,6 +8,8 @@ flags back into a semi join and an inner join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,12 @@ def annotated_sales(
     dim_region: DataFrame,
     dim_courier: DataFrame,
     params: WarehouseParams,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Every cleaned order with its keys, measures and the flags that decide the fact."""
+    """Every cleaned order with its keys, measures and the flags that decide the fact.
+
+    Columns of ``clean_orders`` named in ``extra`` are kept as they are.
+    """
     o = clean_orders.withColumn("date_key", date_key("order_date"))
     # The calendar holds one row per day of a parameter range, so its size is bounded.
     cal = F.broadcast(dim_date.select(F.col("date_key").alias("_cal_key")).distinct())
@@ -82,6 +88,7 @@ def annotated_sales(
         lit_dec("0", 5, 2).alias("discount_pct"),
         F.lit(params.run_ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
         status_key(F.col("status")).alias("status_key"),
+        *extra,
     )
 
 

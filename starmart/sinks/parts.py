@@ -1,0 +1,98 @@
+"""Stored tables split into parts, of which a change rewrites only those it touches.
+
+The rows of a table with one value of its part column (a month, a bucket of
+keys) are one part, kept in a folder of its own.  A change writes new folders
+for the parts it replaces.  Then one row appended to a small log names the
+folders of every part of every table, so all tables change together and a stop
+before that row leaves them as they were.  One writer at a time may change a store.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# tables: name -> (schema as JSON, part value -> folder)
+LOG_SCHEMA = "version long, label string, tables map<string, struct<schema: string, folders: map<string, string>>>"
+
+
+class PartedStore:
+    """Tables in parts under one folder, with a log of their versions."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        """The log, or None before the first change; any other failure to read it is raised."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _latest(self) -> Row | None:
+        log = self._log()
+        return None if log is None else log.orderBy(F.col("version").desc()).first()
+
+    def has_label(self, label: str) -> bool:
+        """Whether a change was committed under ``label``."""
+        log = self._log()
+        return log is not None and not log.where(F.col("label") == label).isEmpty()
+
+    def _read(self, name: str, schema: T.StructType, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*folders).select(schema.names)
+
+    def read(self, name: str, parts: Iterable | None = None) -> DataFrame | None:
+        """The current rows of a table, or of some of its parts; None if it was never written."""
+        latest = self._latest()
+        if latest is None or name not in latest.tables:
+            return None
+        table = latest.tables[name]
+        wanted = None if parts is None else {str(p) for p in parts}
+        folders = [f for p, f in table.folders.items() if wanted is None or p in wanted]
+        return self._read(name, T.StructType.fromJson(json.loads(table.schema)), folders)
+
+    def stage(self, name: str, rows: DataFrame, part: str, replaced: Iterable) -> "StagedParts":
+        """Write the new rows of the parts in ``replaced``, not yet visible to readers.
+
+        ``part`` names a column with few distinct values.  The rebalancing shuffle
+        brings rows of a part together, and splits a part that is too large for one task.
+        """
+        folder = f"{self.path}/{name}/version={uuid.uuid4().hex}"
+        rows.hint("rebalance", F.col(part)).write.partitionBy(part).parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+        written = {str(r[0]): f"{folder}/{part}={r[0]}" for r in stored.select(part).distinct().collect()}
+        return StagedParts(name, stored, {str(p) for p in replaced}, written)
+
+    def commit(self, staged: Iterable["StagedParts"], label: str) -> None:
+        """Make the staged parts current together; a replaced part without rows is gone."""
+        latest = self._latest()
+        tables = {} if latest is None else {n: (t.schema, dict(t.folders)) for n, t in latest.tables.items()}
+        for s in staged:
+            _, folders = tables.get(s.name, (None, {}))
+            kept = {p: f for p, f in folders.items() if p not in s.replaced}
+            tables[s.name] = (s.rows.schema.json(), {**kept, **s.folders})
+        entry = self.spark.createDataFrame([(0 if latest is None else latest.version + 1, label, tables)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+
+class StagedParts:
+    """New rows of some parts of a table, written but not committed."""
+
+    def __init__(self, name: str, rows: DataFrame, replaced: set[str], folders: dict[str, str]):
+        self.name = name
+        self.rows = rows
+        self.replaced = replaced
+        self.folders = folders

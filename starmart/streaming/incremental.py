@@ -9,24 +9,29 @@ changes nothing, and applying the same batch twice gives the same table.
 The cleaned orders table is the set of valid decisions; it equals
 ``clean_orders`` over all lines merged so far.
 
-Each merge writes a new version folder and then appends one row to a small
-log table; readers take the latest logged version, so a merge that stops
-half-way is never visible.
+The decisions are stored in buckets of order ids.  A merge rewrites only the
+buckets that the batch touches, and makes them current together, so a merge
+that stops half-way is never visible.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import keep_greatest
 from ..plans.orders import cleaned_columns, dedup_keep_last, evaluate_lines
+from ..session import store_once
 from ..settings import WarehouseParams
+from ..sinks.parts import PartedStore, StagedParts
 
-LOG_SCHEMA = "version long, path string, label string"
+DECISIONS = "order_decisions"
+BUCKET = "order_bucket"
+# Stored buckets depend on this number: a store keeps the one it was made with.
+ORDER_BUCKETS = 64
 
 
 def order_decisions(lines: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
@@ -40,64 +45,53 @@ def merge_decisions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_greatest(current.unionByName(incoming), ["order_id"], ["line_no", "reject"])
 
 
+def valid(decisions: DataFrame) -> DataFrame:
+    """The cleaned orders among decisions."""
+    return decisions.where(F.col("reject").isNull()).drop("reject", BUCKET)
+
+
+@dataclass
+class StagedMerge:
+    """A batch's decisions, the stored ones of the buckets it touches, and these buckets merged."""
+
+    incoming: DataFrame
+    current: DataFrame
+    merged: StagedParts
+
+
 class CleanedOrdersStore:
-    """Versioned decisions of cleaned orders under one folder."""
+    """Decisions of cleaned orders under one folder, in buckets of order ids."""
 
     def __init__(self, spark: SparkSession, path: str, city_lookup: DataFrame, params: WarehouseParams):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.parts = PartedStore(spark, path)
         self.city_lookup = city_lookup
         self.params = params
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/log"
-
-    def _log(self) -> DataFrame | None:
-        """The log, or None before the first merge; any other failure to read it stops the merge."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-        except AnalysisException as failure:
-            if failure.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def _latest(self):
-        log = self._log()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
-
-    def has_label(self, label: str) -> bool:
-        log = self._log()
-        return log is not None and not log.where(F.col("label") == label).isEmpty()
-
     def decisions(self) -> DataFrame | None:
-        latest = self._latest()
-        return None if latest is None else self.spark.read.parquet(latest.path)
-
-    def _commit(self, state: DataFrame, label: str) -> None:
-        latest = self._latest()
-        version = 0 if latest is None else latest.version + 1
-        folder = f"{self.path}/versions/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        state.write.mode("overwrite").parquet(folder)
-        entry = self.spark.createDataFrame([(version, folder, label)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        """Every stored decision, None before the first merge."""
+        return self.parts.read(DECISIONS)
+
+    def stage_merge(self, lines: DataFrame) -> StagedMerge:
+        """Write the buckets that ``lines`` change, not yet visible to readers."""
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
+        decided = order_decisions(lines, self.city_lookup, self.params).withColumn(BUCKET, bucket)
+        incoming = store_once(decided, "incoming-orders")
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = self.parts.read(DECISIONS, touched)
+        if current is None:
+            current = incoming.limit(0)
+        merged = self.parts.stage(DECISIONS, merge_decisions(current, incoming), BUCKET, touched)
+        return StagedMerge(incoming, current, merged)
 
     def merge(self, lines: DataFrame, label: str | None = None) -> None:
         """Merge raw order lines; a batch already applied under ``label`` is skipped."""
         label = label or uuid.uuid4().hex
-        if self.has_label(label):
-            return
-        incoming = order_decisions(lines, self.city_lookup, self.params)
-        current = self.decisions()
-        state = incoming if current is None else merge_decisions(current, incoming)
-        self._commit(state, label)
+        if not self.parts.has_label(label):
+            self.parts.commit([self.stage_merge(lines).merged], label)
 
     def cleaned(self) -> DataFrame:
         """The cleaned orders table: valid decisions only."""
-        d = self.decisions()
-        if d is None:
+        decisions = self.decisions()
+        if decisions is None:
             raise RuntimeError("no order lines merged yet")
-        return d.where(F.col("reject").isNull()).drop("reject")
+        return valid(decisions)
