@@ -7,7 +7,7 @@ duplicate checks group by the natural key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +134,8 @@ def integrity_report(
 
 # ---------------------------------------------------------------- constraints
 
+NAME_LENGTH_RULE = "product_name_length"
+
 
 def _rules_row(table: str, df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """Count offending rows of several row rules in one aggregation."""
@@ -172,19 +174,18 @@ def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def check_constraints(
+def dimension_constraints(
     dim_date: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
     dim_region: DataFrame,
     dim_courier: DataFrame,
     dim_status: DataFrame,
-    fact: DataFrame,
     params: WarehouseParams,
 ) -> DataFrame:
-    """Key, not-null, range, allowed-value, length and foreign-key rules, one row per rule."""
+    """Key, range, allowed-value and length rules of the dimensions, one row per rule."""
     c = F.col
-    parts = [
+    return _union([
         _pk_rules("dim_date", dim_date, "date_key"),
         _rules_row("dim_date", dim_date, [
             ("day_range", ~c("day").between(1, 31)),
@@ -192,9 +193,7 @@ def check_constraints(
             ("quarter_range", ~c("quarter").between(1, 4)),
         ]),
         _pk_rules("dim_product", dim_product, "product_key"),
-        _rules_row("dim_product", dim_product, [
-            ("product_name_length", F.length("product_name") > params.max_product_name_length),
-        ]),
+        _rules_row("dim_product", dim_product, [(NAME_LENGTH_RULE, F.length("product_name") > params.max_product_name_length)]),
         _pk_rules("dim_customer", dim_customer, "customer_key"),
         _rules_row("dim_customer", dim_customer, [
             ("segment_allowed", ~F.coalesce(c("segment").isin(GOLD, SILVER, BRONZE), F.lit(False))),
@@ -203,6 +202,23 @@ def check_constraints(
         _pk_rules("dim_courier", dim_courier, "courier_key"),
         _pk_rules("dim_status", dim_status, "status_key"),
         _code_unique(dim_status),
+    ])
+
+
+def check_constraints(
+    dim_date: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    dim_region: DataFrame,
+    dim_courier: DataFrame,
+    dim_status: DataFrame,
+    fact: DataFrame,
+    params: WarehouseParams,
+) -> DataFrame:
+    """The rules of the dimensions, and the key, foreign-key and not-null rules of the fact."""
+    c = F.col
+    return _union([
+        dimension_constraints(dim_date, dim_product, dim_customer, dim_region, dim_courier, dim_status, params),
         _pk_rules("fact_sales", fact, "sale_id"),
         _fk_rule(fact, "date_key", F.broadcast(dim_date), "date_key", "fk_date"),
         _fk_rule(fact, "product_key", dim_product, "product_key", "fk_product"),
@@ -213,8 +229,13 @@ def check_constraints(
         _rules_row("fact_sales", fact, [
             ("measures_not_null", c("quantity").isNull() | c("net_amount").isNull() | c("gross_amount").isNull()),
         ]),
-    ]
-    return _union(parts)
+    ])
+
+
+def enforce_dimensions(dims: Sequence[DataFrame], params: WarehouseParams) -> None:
+    """Raise when a dimension breaks a rule; over-long product names are only reported."""
+    rules = dimension_constraints(*dims, params)
+    enforce(rules.where(F.col("rule") != NAME_LENGTH_RULE))
 
 
 def _code_unique(dim_status: DataFrame) -> DataFrame:

@@ -61,8 +61,13 @@ def staged_dimensions(wb: WarehouseBuild, work: str) -> WarehouseBuild:
 
 
 def load_dimensions(wb: WarehouseBuild, store: WarehouseStore) -> WarehouseBuild:
-    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on."""
-    for name, df in wb.dimensions().items():
+    """Replace the six stored dimensions (empty input skipped); use the stored ones from here on.
+
+    None is replaced if one of them breaks a key, range or allowed-value rule.
+    """
+    built = wb.dimensions()
+    quality.enforce_dimensions([built[name] for name in DIMENSIONS], wb.params)
+    for name, df in built.items():
         store.load_table(name, df)
     return wb.with_tables(**{name: store.table(name) for name in DIMENSIONS})
 
