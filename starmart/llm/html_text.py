@@ -3,8 +3,8 @@
 Markup and texts that occur equally often on every page of a host form an
 equivalence class: they come from the host's template.  Classes nest by the
 elements that hold them; what lies between their tokens are slots.  Elements whose
-names say that they are no article are left out; where none is named as the
-article, so are the template's texts and slots that hold mostly links.
+names say that they are no article are left out, and so are the template's texts
+and slots that hold mostly links, inside the article too.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from starmart.llm.staging import stage
 from starmart.operators.lookup import broadcast_if_bounded
 
-# A template text is on at least this share of a host's pages, of which there are at least so many.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 20
+# A template text is on at least this share of a host's different pages. Fewer pages than these may be versions of one article.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 5
 # A slot is a menu if at least this share of its characters are links, over all pages of the host.
 MENU_LINKS = 0.8
 
@@ -115,65 +115,60 @@ def _token(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "surrogatepass")) >> 1
 
 
+def _article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article, or where no element is named as such, all that may be."""
+    blocks = [b for b in blocks if not b.aside and not b.path.startswith("/html/head")]
+    return [b for b in blocks if b.article] or blocks
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """host, the template's texts (as hashes with their paths) and the paths of its menus.
+    """host and its template: the hashes of its texts with their paths, and of the paths of its menus.
 
-    A token's occurrences per page are summed with a random weight for each page, so
-    tokens of equal sums have equal occurrences on all pages, and no list of pages
-    is ever gathered.  Tokens are added up per task before they are shuffled.
+    Pages of a host with the same article count once, so that copies do not make
+    an article a template.  A token's occurrences are hashed with their page and
+    combined, so tokens of equal vectors have equal occurrences on all pages, and
+    no list of pages is ever gathered.
     """
-    schema = "host string, token long, path string, is_text boolean, pages long, vector long, size long, linked long"
-    mask = (1 << 40) - 1
+    mark = pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int64()), ("size", pa.int64()), ("linked", pa.int64())])
+    schema = "host string, article long, marks array<struct<token: long, is_text: boolean, n: long, size: long, linked: long>>"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                weight = xxhash.xxh64_intdigest((page or "").encode("utf-8", "surrogatepass")) & mask
-                blocks, paths = page_blocks(page or "")
-                seen: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
+            articles, marks = [], []
+            for page in batch["html"]:
+                blocks, paths = page_blocks(page.as_py() or "")
+                seen: dict[tuple[int, bool], list[int]] = defaultdict(lambda: [0, 0, 0])
                 for path in paths:
-                    seen[host, _token(path, ""), path, False][0] += 1
+                    seen[_token(path, ""), False][0] += 1
                 for block in blocks:
-                    size = sum(map(len, block.parts))
-                    seen[host, _token(block.path, block.text()), None, True][0] += 1
-                    slot = seen[host, _token(block.path, ""), block.path, False]
-                    slot[1] += size
+                    seen[_token(block.path, block.text()), True][0] += 1
+                    slot = seen[_token(block.path, ""), False]
+                    slot[1] += sum(map(len, block.parts))
                     slot[2] += block.linked
-                for key, (n, size, linked) in seen.items():
-                    total = sums[key]
-                    total[0] += 1
-                    total[1] = (total[1] + n * weight) & mask
-                    total[2] += size
-                    total[3] += linked
-            rows = [(*k, *v) for k, v in sums.items()]
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.bool_(), *[pa.int64()] * 4)
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=[c.split()[0] for c in schema.split(", ")])
-
-    sums = (F.sum("pages").alias("pages"), F.sum("vector").bitwiseAND(F.lit(mask)).alias("vector"), F.sum("size").alias("size"), F.sum("linked").alias("linked"))
-    tokens = stage(pages.select("host", "html").mapInArrow(count, schema).groupBy("host", "token", "path", "is_text").agg(*sums), "page-tokens")
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    common = tokens.join(broadcast_if_bounded(stage(hosts, "hosts")), "host").where((F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE) & (F.col("all_pages") >= TEMPLATE_PAGES))
+                articles.append(_token("", "\n\n".join(b.text() for b in _article_blocks(blocks))))
+                marks.append([(*k, *v) for k, v in seen.items()])
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(articles, pa.int64()), pa.array(marks, pa.list_(mark))], names=["host", "article", "marks"])
+
+    different = stage(pages.select("host", "html").mapInArrow(read, schema).dropDuplicates(["host", "article"]), "page-tokens")
+    hosts = different.groupBy("host").agg(F.count("*").alias("all_pages")).where(F.col("all_pages") >= TEMPLATE_PAGES)
+    vector = F.bit_xor(F.xxhash64("article", "n")).alias("vector")
+    tokens = different.select("host", "article", F.inline("marks")).groupBy("host", "token", "is_text").agg(F.count("*").alias("pages"), vector, F.sum("size").alias("size"), F.sum("linked").alias("linked"))
+    common = stage(tokens.join(broadcast_if_bounded(stage(hosts, "hosts")), "host").where(F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE), "common-tokens")
     # A class is valid if it holds markup: a text alone with its vector is no template.
     classes = common.groupBy("host", "vector").agg(F.collect_set(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.count(F.when(~F.col("is_text"), 1)).alias("markup"))
-    texts = classes.where("markup > 0").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
-    menus = common.where(~F.col("is_text") & (F.col("size") > 0) & (F.col("linked") >= F.col("size") * MENU_LINKS)).groupBy("host").agg(F.collect_set("path").alias("menus"))
-    return texts.join(menus, "host", "left")
+    texts = classes.where("markup > 0").select("host", F.explode("texts").alias("token"))
+    menus = common.where(~F.col("is_text") & (F.col("size") > 0) & (F.col("linked") >= F.col("size") * MENU_LINKS)).select("host", "token")
+    return texts.unionByName(menus).groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
-def main_text(page: str | None, texts: frozenset[int] = frozenset(), menus: frozenset[str] = frozenset()) -> str:
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
-    Where an article or main element tells what the article is, all its text stays.
-    Elsewhere template texts and menus go, unless nothing else is left, as on a
-    host whose pages are all alike.
+    Template texts and menus go, unless nothing else is left.
     """
-    blocks = [b for b in page_blocks(page or "")[0] if not b.aside and not b.path.startswith("/html/head")]
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
-    else:
-        blocks = [b for b in blocks if b.path not in menus and _token(b.path, b.text()) not in texts] or blocks
-    return "\n\n".join(b.text() for b in blocks)
+    blocks = [(b.path, b.text()) for b in _article_blocks(page_blocks(page or "")[0])]
+    own = [(path, text) for path, text in blocks if _token(path, "") not in template and _token(path, text) not in template] if template else blocks
+    return "\n\n".join(text for _, text in own or blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -181,20 +176,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages without an article, or with null or empty html, have an empty text.
     Pages whose url names no host count as one host; hosts of fewer than
-    ``TEMPLATE_PAGES`` pages have no template, and names of elements alone decide.
+    ``TEMPLATE_PAGES`` different pages have no template, and names of elements alone decide.
     Repeated rows stay; an empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     templates = broadcast_if_bounded(stage(host_templates(pages), "templates"))
-    known = pages.join(templates, "host", "left").select("page_id", "url", "html", "texts", "menus")
+    known = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
     id_type = pages.schema["page_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             told = []
-            for page, texts, menus in zip(*(batch[c] for c in ("html", "texts", "menus")), strict=True):
-                told.append(main_text(page.as_py(), frozenset(texts.as_py() or ()), frozenset(menus.as_py() or ())))
+            for page, template in zip(batch["html"], batch["template"], strict=True):
+                told.append(main_text(page.as_py(), frozenset(template.as_py() or ())))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(told, pa.string()), pa.array([len(t) for t in told], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     return known.mapInArrow(read, f"page_id {id_type}, url string, text string, n_chars long")

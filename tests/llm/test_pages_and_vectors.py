@@ -18,11 +18,22 @@ def test_pages_keep_the_article_alone(spark):
     rows += [(50 + i, f"https://c.example/{i}", PAGE.format(i).replace("article>", "div>")) for i in range(25)]
     odd = [(100, None, None), (101, "nonsense", ""), (102, "http://b.example/", "<div>Only <i>this</i></div><form>x</form>"), (103, "http://b.example", "a < b <p title='>'>c")]
     found = {r.page_id: r for r in html_text.extract_main_text(spark.createDataFrame([*rows, *odd], "page_id long, url string, html string")).collect()}
-    assert found[7].text == "Title 7\n\nOne & two lines\n\nThree 7 < 4\n\nRead our rules" and found[7].n_chars == len(found[7].text)
-    # Where no element is named as the article, texts on every page of the host belong to its template.
+    # Texts on every page of the host belong to its template, inside an article element too.
+    assert found[7].text == "Title 7\n\nThree 7 < 4" and found[7].n_chars == len(found[7].text)
     assert found[57].text == "Title 7\n\nThree 7 < 4"
     assert [found[i].text for i in (100, 101, 102, 103)] == ["", "", "Only this", "a < b\n\nc"]
-    assert html_text.main_text(PAGE.format(1)).endswith("Read our rules")
+    assert html_text.main_text(PAGE.format(1)) == "Title 1\n\nOne & two lines\n\nThree 1 < 4\n\nRead our rules"
+
+
+def test_templates_inside_articles_come_from_different_pages(spark):
+    page = "<main><p>Text {0}</p><ul><li><a href='/{0}'>More {0}</a></ul><p>Share this</p></main><footer>{1}</footer>"
+    rows = [(i, f"https://small.example/{i}", page.format(i, i)) for i in range(6)]
+    # Copies of one article that differ outside it, and six pages with other markup.
+    rows += [(10 + i, f"https://copies.example/{i}", f"<article><h2>Copied</h2><h2>Note {i // 29}</h2></article><footer>{i}</footer>") for i in range(30)]
+    rows += [(40 + i, f"https://copies.example/{i}", f"<article><p>Text {i}</p></article>") for i in range(6)]
+    found = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == [f"Text {i}" for i in range(6)]
+    assert found[10] == "Copied\n\nNote 0" and found[40] == "Text 0"
 
 
 @pytest.fixture(scope="module")
