@@ -44,7 +44,7 @@ LOOSE = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
 ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "button"))
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|footer|menu|modal|nav|navbar|navigation|newsletter"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|footer|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
@@ -57,6 +57,9 @@ class Block:
     path: str
     aside: bool
     article: bool
+    # Numbers of the elements around it whose names tell of no article, and how many of these are around its innermost article element.
+    wrappers: tuple[int, ...] = ()
+    outer: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -74,7 +77,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[str]]:
         nonlocal now
         if now.parts:
             blocks.append(now)
-        now = Block(place.path, place.aside, place.article)
+        now = Block(place.path, place.aside, place.article, place.wrappers, place.outer)
 
     for m in _TOKEN.finditer(page):
         if m["text"]:
@@ -101,9 +104,12 @@ def page_blocks(page: str) -> tuple[list[Block], list[str]]:
                 place = opened.pop()[1]
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
             opened.append((tag, place))
-            article = place.article or tag in ARTICLE or names == "main"
-            aside = place.aside or tag in ASIDE or (tag not in ("html", "body") and tag not in ARTICLE and bool(ASIDE_NAMES.search(names))) or (tag == "header" and not article)
-            place = Block(f"{place.path}/{tag}{'.' + names.split()[0] if names.strip() else ''}", aside, article)
+            begins = tag in ARTICLE or names == "main"
+            article = place.article or begins
+            aside = place.aside or tag in ASIDE or (tag == "header" and not article)
+            named = tag not in ("html", "body") and not begins and bool(ASIDE_NAMES.search(names))
+            wrappers = (*place.wrappers, len(paths)) if named else place.wrappers
+            place = Block(f"{place.path}/{tag}{'.' + names.split()[0] if names.strip() else ''}", aside, article, wrappers, len(wrappers) if begins else place.outer)
             paths.append(place.path)
         begin()
         links = 0
@@ -116,9 +122,22 @@ def _token(path: str, text: str) -> int:
 
 
 def _article_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of the article, or where no element is named as such, all that may be."""
+    """The blocks of the article, or where no element is named as such, all that may be.
+
+    Elements whose names tell of no article are left out, but for those that hold
+    the article: an article element inside them has more text than all outside, or
+    there is no text outside.
+    """
     blocks = [b for b in blocks if not b.aside and not b.path.startswith("/html/head")]
-    return [b for b in blocks if b.article] or blocks
+    blocks = [b for b in blocks if b.article] or blocks
+    sizes: dict[tuple[int, ...], int] = defaultdict(int)
+    for b in [b for b in blocks if not b.wrappers or (b.article and len(b.wrappers) == b.outer)] or blocks:
+        sizes[b.wrappers] += len(b.text())
+    plain = sizes.pop((), 0)
+    # Of article elements in such wrappers, those in the fewest count: comments and teasers lie deeper.
+    held = max(sizes, key=lambda w: (-len(w), sizes[w]), default=())
+    layout = frozenset(held if sizes.get(held, 0) > plain else ())
+    return [b for b in blocks if layout.issuperset(b.wrappers)]
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

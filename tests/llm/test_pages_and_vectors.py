@@ -36,6 +36,23 @@ def test_templates_inside_articles_come_from_different_pages(spark):
     assert found[10] == "Copied\n\nNote 0" and found[40] == "Text 0"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='has-sidebar'><article><p>All of it</article><div class=sidebar>No</div></div>", "All of it"),
+        ("<main><h1>A</h1><div id=search-page><h2>B</h2><article>All of it</article></div></main>", "A\n\nB\n\nAll of it"),
+        ("<article>All of it</article><div class=related><article>No</article></div>", "All of it"),
+        ("<div class=banner><main>All of it<div class=share>No, not this</div></main></div>", "All of it"),
+        ("<div class='layout share'><article>It</article><div class=comments><article>No, not this</article></div></div>", "It"),
+        ("<h1>A</h1><div class='page with-sidebar'><p>All of it</p><div class=sidebar>No</div></div>", "A\n\nAll of it"),
+        ("<div class=search-page><p>All of it</p><div class=share>No, not this</div></div>", "All of it"),
+        ("<p>Only this</p><div class=cookies>No, not this text</div>", "Only this"),
+    ],
+)
+def test_wrappers_of_the_article_are_not_left_out(page, text):
+    assert html_text.main_text(page) == text
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(0)
