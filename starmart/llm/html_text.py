@@ -30,7 +30,8 @@ MENU_LINKS = 0.8
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|textarea|noscript|template|select|svg|iframe|object)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<svg(?=[\s/])(?:[^'">]++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |<(?P<raw>script|style|title|textarea|noscript|template|select|svg|iframe|object)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^'">]++|"[^"]*+"|'[^']*+')*+)>
     |<[/!?a-z][^>]*+(?:>|\Z)
     |(?P<text>[^<]++|<)""",
@@ -39,6 +40,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What a head may hold; all else closes it, as its end tag can be omitted.
+HEAD = frozenset("html head base link meta".split())
 # Elements that an opening tag of the same kind or the end of their parent closes.
 LOOSE = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
@@ -80,6 +83,9 @@ def page_blocks(page: str) -> tuple[list[Block], list[str]]:
         now = Block(place.path, place.aside, place.article, place.wrappers, place.outer)
 
     for m in _TOKEN.finditer(page):
+        if opened and opened[-1][0] == "head" and (m["text"] or "").strip() + (m["tag"] or "") and not m["close"] and (m["tag"] or "").lower() not in HEAD:
+            place = opened.pop()[1]
+            begin()
         if m["text"]:
             now.parts.append(m["text"])
             now.linked += len(m["text"]) if links else 0
@@ -128,7 +134,7 @@ def _article_blocks(blocks: list[Block]) -> list[Block]:
     the article: an article element inside them has more text than all outside, or
     there is no text outside.
     """
-    blocks = [b for b in blocks if not b.aside and not b.path.startswith("/html/head")]
+    blocks = [b for b in blocks if not b.aside]
     blocks = [b for b in blocks if b.article] or blocks
     sizes: dict[tuple[int, ...], int] = defaultdict(int)
     for b in [b for b in blocks if not b.wrappers or (b.article and len(b.wrappers) == b.outer)] or blocks:

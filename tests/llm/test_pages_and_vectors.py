@@ -53,6 +53,20 @@ def test_wrappers_of_the_article_are_not_left_out(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>No</title><body><p>All of it</p></body></html>",
+        "<html><head><title>No</title>\n<link rel=icon><p>All of it",
+        "<html><head><title>No</title>All <b>of</b> it",
+        "<html><head>\n<style>p{}</style></head><body><svg viewBox='0 0 1 1' /><p>All of it</p><svg><text>No</text></svg>",
+        "<svg/><title-bar></title-bar><p>All of it",
+    ],
+)
+def test_omitted_and_self_closed_tags_lose_no_text(page):
+    assert html_text.main_text(page) == "All of it"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(0)
