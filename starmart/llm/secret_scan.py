@@ -28,7 +28,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # A cheap sign of an assignment: one of its words.
 _WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# '=' belongs to a run only as padding at its end, so that the value behind NAME= is a run of its own.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{14,}+(?:=+(?![A-Za-z0-9+/_=-]))?")
 # Encodings from the smallest alphabet to the largest.
 ENCODINGS = {
     "hexadecimal": ("0123456789abcdef", re.compile(r"[0-9a-f]+")),
@@ -102,7 +103,7 @@ def randomness_chance(run: str) -> float:
 
 
 def _tested(text: str) -> list[tuple[int, int, float]]:
-    return [(m.start(), m.end(), randomness_chance(m[0])) for m in RUN.finditer(text)]
+    return [(m.start(), m.end(), randomness_chance(m[0])) for m in RUN.finditer(text) if m.end() - m.start() >= LENGTH_CLASSES[0]]
 
 
 def _length_class(length: int) -> int:

@@ -169,6 +169,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[2].text is None and masked[4].text == "plain words only" and len(masked) == 7
 
 
+def test_random_values_behind_equals_signs_are_found(spark):
+    # Keys made up for the test.
+    key = "Zq8Lw3Rt9Xv2Bn7Mk4Jp6Hs1Df5Gc0TyQe4Ua7Wi"
+    texts = [f"export AWS_SECRET_ACCESS_KEY={key}", f"https://a.example/x?sig={key[:34]}==&page=2", "NAME=value"]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], DOCS)
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked == {0: "export AWS_SECRET_ACCESS_KEY=[secret]", 1: "https://a.example/x?sig=[secret]&page=2", 2: "NAME=value"}
+
+
 def test_mixture_repeats_small_sources(spark):
     rows = [(i, "w " * 9, None, "big" if i < 640 else "small" if i < 720 else None, None) for i in range(730)]
     docs = spark.createDataFrame(rows, DOCS)
