@@ -49,14 +49,15 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the fingerprint of its whole text, as a signed 64-bit integer."""
+    """doc_id and the fingerprint of its whole text, as a signed 64-bit integer; a column _row (long) is kept."""
+    names = [c for c in ("doc_id", "_row") if c in docs.columns]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(x.as_py(), words) for x in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(values.view(np.int64))], names=[*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, "doc_id long, fingerprint long")
+    return docs.select(*(F.col(c).cast("long").alias(c) for c in names), "text").mapInArrow(read, ", ".join(f"{c} long" for c in [*names, "fingerprint"]))
 
 
 def _golay_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -148,12 +149,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id.
+    """One document of each group of near-duplicates: the one with the smallest doc_id, then the smallest fingerprint.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id, which no later
-    step could tell apart, go.
+    Texts alone make groups: rows that share a doc_id, or have none, are documents
+    of their own.  A row without a doc_id stays only where its group has no other.
     """
-    found = near_duplicates(docs, words, max_bits)
-    kept = stage(found.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    chosen = docs.join(kept, "doc_id", "left_semi")
-    return chosen.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))).where("_copy = 1").select(docs.columns)
+    if max_bits > 3:
+        raise ValueError("keys find fingerprints that differ in at most 3 bits")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "_row")).alias("first")
+    values = stage(fingerprints(rows, words).groupBy("fingerprint").agg(first), "values")
+    links = _linked(deal_buckets(_keyed(values.select("fingerprint", F.col("fingerprint").alias("member")))), max_bits)
+    joined = values.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+    kept = stage(joined.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._row"), "kept")
+    chosen = rows.join(kept, "_row", "left_semi")
+    return chosen.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1").select(docs.columns)

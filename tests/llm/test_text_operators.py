@@ -134,10 +134,17 @@ def test_near_duplicates_are_the_components(docs):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert {(2, 2), (3, 2), (4, 2), (5, 5), (7, 7), (0, 0)} <= found and len(found) == 10
     kept = [r.doc_id for r in simhash.drop_near_duplicates(docs).collect()]
-    assert len(kept) == len(set(kept)) and 2 in kept and 3 not in kept and None not in kept
+    assert len(kept) == len(set(kept)) and 2 in kept and 3 not in kept and None in kept
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_or_have_none_stay(spark):
+    texts = [(1, "a first text on rivers"), (1, "quite another one about hills"), (None, "one without an id"), (None, "and one more of these"), (None, "a first text on rivers")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in [*texts, texts[1], texts[2]]], DOCS)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == set(texts[:4])
+
+
 def test_languages_are_told_by_spans(spark, docs):
     random = np.random.default_rng(2)
     words = {"en": ["the", "thing", "with", "and", "other"], "fr": ["été", "quelle", "une", "mais", "où"], "ru": ["это", "она", "было", "что"]}
