@@ -59,12 +59,16 @@ class HashForest:
     def nearest(self, queries: np.ndarray, k: int, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query the ids and scores of the nearest candidates found, ``own`` left out, ties to smaller ids."""
         strings = self._strings(np.column_stack([queries, np.zeros(len(queries))]))
+        # The query's own rows are no candidates; one tree alone must hold k others, or all that there are.
+        mine = np.searchsorted(self.ids, own, "right") - np.searchsorted(self.ids, own)
+        least = np.minimum(k, len(self.ids) - mine)
         # Subtrees only grow on the way up, so halving finds the level where the climb ends.
         low, high = np.zeros(len(queries), np.int64), np.full(len(queries), BITS, np.int64)
         while (low < high).any():
             middle = (low + high) // 2
             first, last = self._subtrees(strings, middle)
-            reached = (last - first).sum(axis=0) >= self.enough
+            others = last - first - mine
+            reached = (others.sum(axis=0) >= self.enough) & (others.max(axis=0) >= least)
             high, low = np.where(reached, middle, high), np.where(reached, low, np.minimum(middle + 1, high))
         first, last = self._subtrees(strings, high)
         for q, (vector, name) in enumerate(zip(queries, own, strict=True)):

@@ -110,6 +110,17 @@ def test_neighbours_match_a_full_search(vectors):
     assert set(found) == set(asked) and hits >= 0.9 * 10 * len(asked)
 
 
+def test_small_tables_give_all_neighbours(spark):
+    x = np.random.default_rng(5).standard_normal((40, 8))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for n in (15, 40):
+        found = neighbours.nearest_neighbours(table.where(f"vec_id < {n}"), "vec_id < 5").orderBy("query_id", "rank").collect()
+        for q in range(5):
+            best = [i for i in np.argsort(-(x[:n] @ x[q])).tolist() if i != q][:20]
+            assert [r.vec_id for r in found if r.query_id == q] == best
+
+
 def test_no_vectors(vectors):
     table = vectors[2].limit(0)
     assert embedding_dedup.near_duplicate_vectors(table).count() == 0
