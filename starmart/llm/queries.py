@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import embedding_dedup, html_text, language, mixing, neighbours, packing, secret_scan, simhash, token_files
+from starmart.llm import embedding_dedup, exact_dedup, html_text, language, mixing, neighbours, packing, secret_scan, simhash, token_files
 from starmart.llm.tokens import tokenizer_file
 from starmart.session import fresh_workspace
 
@@ -70,3 +70,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The links and the group of near-duplicates of every embedding."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for every document, among those with equal texts."""
+    return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
