@@ -51,17 +51,25 @@ def star_join(
     )
 
 
-def monthly_revenue(
+REVENUE_GROUP = ["year", "month", "month_name", "in_season", "admin_region", "geo_zone", "category"]
+PRODUCT_GROUP = ["year", "quarter", "product_name", "category", "brand"]
+COURIER_GROUP = ["courier_name", "coverage_zone", "year", "month"]
+
+
+def revenue_sales(
     fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, dim_product: DataFrame, dim_status: DataFrame
 ) -> DataFrame:
-    """Delivered revenue, volume, customers and basket by month, season, region, zone and category."""
+    """The delivered sales of ``monthly_revenue`` with the columns that group them."""
     delivered = fact.join(_status_filter(dim_status, STATUS_DELIVERED), "status_key")
-    joined = (
+    return (
         delivered.join(F.broadcast(dim_date.select("date_key", "year", "month", "month_name", "in_season")), "date_key")
         .join(dim_region.select("region_key", "admin_region", "geo_zone"), "region_key")
         .join(dim_product.select("product_key", "category"), "product_key")
     )
-    return joined.groupBy("year", "month", "month_name", "in_season", "admin_region", "geo_zone", "category").agg(
+
+
+def revenue_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*REVENUE_GROUP).agg(
         _sum_money("gross_amount").alias("gross_revenue"),
         _sum_money("net_amount").alias("net_revenue"),
         F.count_distinct("customer_key").alias("active_customers"),
@@ -71,31 +79,51 @@ def monthly_revenue(
     )
 
 
-def top_products(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_status: DataFrame) -> DataFrame:
-    """Delivered units and revenue per product and quarter, ranked within year, quarter and category."""
+def monthly_revenue(
+    fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, dim_product: DataFrame, dim_status: DataFrame
+) -> DataFrame:
+    """Delivered revenue, volume, customers and basket by month, season, region, zone and category."""
+    return revenue_totals(revenue_sales(fact, dim_date, dim_region, dim_product, dim_status))
+
+
+def product_sales(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """The delivered sales of ``top_products`` with the columns that group them."""
     delivered = fact.join(_status_filter(dim_status, STATUS_DELIVERED), "status_key")
-    joined = delivered.join(F.broadcast(dim_date.select("date_key", "year", "quarter")), "date_key").join(
+    return delivered.join(F.broadcast(dim_date.select("date_key", "year", "quarter")), "date_key").join(
         dim_product.select("product_key", "product_name", "category", "brand"), "product_key"
     )
-    agg = joined.groupBy("year", "quarter", "product_name", "category", "brand").agg(
+
+
+def product_totals(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*PRODUCT_GROUP).agg(
         F.sum("quantity").cast("long").alias("units"),
         _sum_money("gross_amount").alias("gross_revenue"),
     )
+
+
+def ranked(totals: DataFrame) -> DataFrame:
+    """Product totals with their rank by revenue within year, quarter and category."""
     w = Window.partitionBy("year", "quarter", "category").orderBy(F.col("gross_revenue").desc())
-    return agg.withColumn("rank_in_category", F.rank().over(w).cast("int"))
+    return totals.withColumn("rank_in_category", F.rank().over(w).cast("int"))
 
 
-def courier_performance(
-    fact: DataFrame, dim_courier: DataFrame, dim_date: DataFrame, dim_status: DataFrame, params: WarehouseParams
-) -> DataFrame:
-    """Deliveries, mean delay and late share per courier and month."""
+def top_products(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Delivered units and revenue per product and quarter, ranked within year, quarter and category."""
+    return ranked(product_totals(product_sales(fact, dim_date, dim_product, dim_status)))
+
+
+def courier_sales(fact: DataFrame, dim_courier: DataFrame, dim_date: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """The delivered or returned sales of ``courier_performance`` with the columns that group them."""
     done = fact.where(F.col("delay_days").isNotNull()).join(
         _status_filter(dim_status, STATUS_DELIVERED, STATUS_RETURNED), "status_key"
     )
-    joined = done.join(dim_courier.select("courier_key", "courier_name", "coverage_zone"), "courier_key").join(
+    return done.join(dim_courier.select("courier_key", "courier_name", "coverage_zone"), "courier_key").join(
         F.broadcast(dim_date.select("date_key", "year", "month")), "date_key"
     )
-    agg = joined.groupBy("courier_name", "coverage_zone", "year", "month").agg(
+
+
+def courier_totals(sales: DataFrame, params: WarehouseParams) -> DataFrame:
+    agg = sales.groupBy(*COURIER_GROUP).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.avg(F.col("delay_days").cast("double")).alias("avg_delay_days"),
         F.count_if(F.col("delay_days") > params.late_after_days).alias("late_deliveries"),
@@ -104,6 +132,13 @@ def courier_performance(
     return agg.withColumn("late_pct", pct.try_cast("decimal(5,2)"))
 
 
+def courier_performance(
+    fact: DataFrame, dim_courier: DataFrame, dim_date: DataFrame, dim_status: DataFrame, params: WarehouseParams
+) -> DataFrame:
+    """Deliveries, mean delay and late share per courier and month."""
+    return courier_totals(courier_sales(fact, dim_courier, dim_date, dim_status), params)
+
+
 def measure_rollup(
     fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Keep the stored sales fact current with batches of order lines.
+"""Keep the stored sales fact and its reports current with batches of order lines.
 
 The fact is stored by month.  A batch decides its orders anew; where a newer
 line wins, the sale of the order's earlier line goes and the sale of the newer
 line, if it makes one, comes in.  Only months that lose or gain a sale are
-rewritten.  The decisions, the fact and the couriers change together, so a
-batch that stops half-way changes nothing and can simply be applied again.
+rewritten.  The decisions that tell what changed are replaced last, so a batch
+that stops half-way is completed by applying it again.
 
 A line makes a sale if it passes the cleaning rules, its order date is in the
 calendar and its product is in the product dimension.  Sales keep their
@@ -13,17 +13,18 @@ calendar and its product is in the product dimension.  Sales keep their
 
 from __future__ import annotations
 
-import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.keys import dense_keys, position_bucket
 from ..plans import dimensions, fact
 from ..plans.build import WarehouseBuild
 from ..session import store_once
-from ..sinks.store import REPORTING, WarehouseStore
-from .incremental import BUCKET, CleanedOrdersStore, valid
+from ..sinks.partitions import PartitionedTables, stored_by
+from .incremental import BUCKET, CleanedOrdersStore, ComparedBatch, valid
+from .report_batches import FactChange, StoredReports
 
 SALES = "sales_by_month"
 COURIERS = "couriers"
@@ -60,20 +61,33 @@ def keep_courier_keys(couriers: DataFrame, known: DataFrame | None) -> DataFrame
     return old.unionByName(fresh).select(couriers.columns)
 
 
+class AppliedBatch(NamedTuple):
+    """What a batch changed.
+
+    ``months`` has one row per month whose sales changed: ``period``, ``sales_added``,
+    ``sales_removed`` and, over all sales the month then has, ``sale_count`` and
+    ``gross_revenue``.  ``reports`` has one row per report, see ``StoredReports.update``.
+    """
+
+    months: DataFrame
+    reports: DataFrame
+
+
 class MonthlySales:
-    """The sales fact by month, with the order decisions and couriers it was built from.
+    """The sales fact by month and its reports, with the order decisions and couriers they were built from.
 
     ``build`` provides the calendar, products, customers, regions and statuses, whose
     keys do not depend on orders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, build: WarehouseBuild):
-        self.orders = CleanedOrdersStore(spark, path, build.orders_city_lookup, build.params)
-        self.parts = self.orders.parts
+    def __init__(self, tables: PartitionedTables, build: WarehouseBuild):
+        self.tables = tables
         self.build = build
+        self.orders = CleanedOrdersStore(tables, build.orders_city_lookup, build.params)
+        self.reports = StoredReports(tables, build)
 
     def _table(self, name: str) -> DataFrame:
-        rows = self.parts.read(name)
+        rows = self.tables.read(name)
         if rows is None:
             raise RuntimeError("no order lines applied yet")
         return rows
@@ -84,47 +98,48 @@ class MonthlySales:
 
     def couriers(self) -> DataFrame:
         """The courier dimension that the stored fact refers to."""
-        return self._table(COURIERS).drop("all")
-
-    def apply(self, lines: DataFrame) -> DataFrame:
-        """Apply a batch of raw order lines; returns one row per month whose sales changed.
-
-        Columns: ``period``, ``sales_added``, ``sales_removed`` and, over all sales the
-        month then has, ``sale_count`` and ``gross_revenue``.  A batch applied before
-        changes nothing and returns no rows.
-        """
-        merge = self.orders.stage_merge(lines)
-        couriers = self._stage_couriers(merge.merged.rows, merge.merged.replaced)
-        changes = self._changed_sales(merge.incoming, merge.current, couriers.rows)
+        return self._table(COURIERS)
+
+    def apply(self, lines: DataFrame) -> AppliedBatch:
+        """Apply a batch of raw order lines; one that was applied before changes nothing."""
+        batch = self.orders.compare(lines)
+        known = self.tables.read(COURIERS)
+        known = None if known is None else store_once(known, "known-couriers")
+        couriers = store_once(self._all_couriers(batch, known), "couriers")
+        changes = self._changed_sales(batch, couriers, known)
         counts = changes.groupBy(PERIOD).agg(
             F.count_if("added").alias("sales_added"), F.count_if(~F.col("added")).alias("sales_removed")
         )
         counts = store_once(counts, "changed-months")
         periods = [r[0] for r in counts.select(PERIOD).collect()]
-        sales = self.parts.stage(SALES, self._month_rows(changes, periods), PERIOD, periods)
-        self.parts.commit([merge.merged, couriers, sales], uuid.uuid4().hex)
-        totals = sales.rows.groupBy(PERIOD).agg(
+        sales = stored_by(self._month_rows(changes, periods), PERIOD, "sales")
+        self.tables.replace(SALES, sales, PERIOD, periods)
+        reports = self.reports.update(FactChange(changes, self.sales(), couriers, known))
+        self.tables.replace(COURIERS, couriers)
+        self.orders.keep(batch)
+        totals = sales.groupBy(PERIOD).agg(
             F.count(F.lit(1)).alias("sale_count"), F.sum("gross_amount").alias("gross_revenue")
         )
-        return counts.join(totals, PERIOD, "left").select(
+        months = counts.join(totals, PERIOD, "left").select(
             PERIOD, "sales_added", "sales_removed",
             F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
             F.coalesce("gross_revenue", F.lit(0)).cast("decimal(22,2)").alias("gross_revenue"),
         )
+        return AppliedBatch(months, reports)
 
-    def _stage_couriers(self, merged: DataFrame, replaced: set[str]):
-        """Couriers of all cleaned orders, those of the buckets not yet committed included."""
-        decisions = self.orders.decisions()
+    def _all_couriers(self, batch: ComparedBatch, known: DataFrame | None) -> DataFrame:
+        """Couriers of all cleaned orders as they are once the batch is kept."""
+        decisions, merged = self.orders.decisions(), batch.merged
         if decisions is not None:
-            merged = decisions.where(~F.col(BUCKET).isin([int(b) for b in replaced])).unionByName(merged)
-        known = self.parts.read(COURIERS)
-        couriers = keep_courier_keys(dimensions.dim_courier(valid(merged)), known)
-        return self.parts.stage(COURIERS, couriers.withColumn("all", F.lit(0)), "all", [0])
+            merged = decisions.where(~F.col(BUCKET).isin(batch.buckets)).unionByName(merged)
+        return keep_courier_keys(dimensions.dim_courier(valid(merged)), known)
 
-    def _changed_sales(self, incoming: DataFrame, current: DataFrame, couriers: DataFrame) -> DataFrame:
-        """Sales that come in (``added``) or go, stored once."""
+    def _changed_sales(self, batch: ComparedBatch, couriers: DataFrame, known: DataFrame | None) -> DataFrame:
+        """Sales that come in (``added``) or go, stored once; those that go may be of couriers that have no others."""
         b = self.build
-        orders = valid(changed_orders(incoming, current))
+        if known is not None:
+            couriers = couriers.unionByName(known.join(couriers, "courier_id", "left_anti").select(couriers.columns))
+        orders = valid(changed_orders(batch.incoming, batch.current))
         annotated = fact.annotated_sales(
             orders, b.dim_date, b.dim_product, b.dim_customer, b.dim_region, couriers, b.params, extra=["added"]
         )
@@ -133,18 +148,13 @@ class MonthlySales:
 
     def _month_rows(self, changes: DataFrame, periods: list[int]) -> DataFrame:
         """All sales of the changed months: the stored ones that stay and the new ones."""
-        stored = self.parts.read(SALES)
+        stored = self.tables.read(SALES)
         highest = 0 if stored is None else stored.agg(F.coalesce(F.max("sale_id"), F.lit(0))).first()[0]
         fresh = dense_keys(
             changes.where("added"), "sale_id", order=["line_no"], bucket=[position_bucket("line_no")], start=highest + 1
         ).select(STORED_COLUMNS)
         if stored is None:
             return fresh
-        gone = changes.where("not added").select("line_no")
-        return self.parts.read(SALES, periods).join(gone, "line_no", "left_anti").select(STORED_COLUMNS).unionByName(fresh)
-
-    def refresh_reports(self, store: WarehouseStore) -> None:
-        """Recompute the three stored reports from the stored fact."""
-        current = self.build.with_tables(fact_sales=self.sales(), dim_courier=self.couriers())
-        for name, report in current.reports().items():
-            store.save(REPORTING, name, report)
+        # New sales are there already if an earlier attempt at this batch was stopped.
+        kept = stored.where(F.col(PERIOD).isin(periods)).join(changes.select("line_no"), "line_no", "left_anti")
+        return kept.select(STORED_COLUMNS).unionByName(fresh)

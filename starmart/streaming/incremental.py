@@ -9,15 +9,14 @@ changes nothing, and applying the same batch twice gives the same table.
 The cleaned orders table is the set of valid decisions; it equals
 ``clean_orders`` over all lines merged so far.
 
-The decisions are stored in buckets of order ids.  A merge rewrites only the
-buckets that the batch touches, and makes them current together, so a merge
-that stops half-way is never visible.
+The decisions are stored in buckets of order ids, each a partition of a catalog
+table.  A merge replaces only the buckets that the batch touches.  One that
+stops half-way is completed by merging the same batch again.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 from ..operators.dedup import keep_greatest
 from ..plans.orders import cleaned_columns, dedup_keep_last, evaluate_lines
 from ..session import store_once
+from ..sinks.partitions import PartitionedTables, stored_by
 from ..settings import WarehouseParams
-from ..sinks.parts import PartedStore, StagedParts
 
 DECISIONS = "order_decisions"
 BUCKET = "order_bucket"
@@ -50,44 +49,45 @@ def valid(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("reject").isNull()).drop("reject", BUCKET)
 
 
-@dataclass
-class StagedMerge:
-    """A batch's decisions, the stored ones of the buckets it touches, and these buckets merged."""
+class ComparedBatch(NamedTuple):
+    """A batch's decisions, the stored ones of the buckets that it touches, and these buckets merged."""
 
     incoming: DataFrame
     current: DataFrame
-    merged: StagedParts
+    merged: DataFrame
+    buckets: list[int]
 
 
 class CleanedOrdersStore:
-    """Decisions of cleaned orders under one folder, in buckets of order ids."""
+    """Decisions of cleaned orders in a table of ``tables``, in buckets of order ids."""
 
-    def __init__(self, spark: SparkSession, path: str, city_lookup: DataFrame, params: WarehouseParams):
-        self.parts = PartedStore(spark, path)
+    def __init__(self, tables: PartitionedTables, city_lookup: DataFrame, params: WarehouseParams):
+        self.tables = tables
         self.city_lookup = city_lookup
         self.params = params
 
     def decisions(self) -> DataFrame | None:
         """Every stored decision, None before the first merge."""
-        return self.parts.read(DECISIONS)
+        return self.tables.read(DECISIONS)
 
-    def stage_merge(self, lines: DataFrame) -> StagedMerge:
-        """Write the buckets that ``lines`` change, not yet visible to readers."""
+    def compare(self, lines: DataFrame) -> ComparedBatch:
+        """Decide ``lines`` and merge them with the stored buckets they touch, changing nothing yet."""
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
         decided = order_decisions(lines, self.city_lookup, self.params).withColumn(BUCKET, bucket)
         incoming = store_once(decided, "incoming-orders")
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = self.parts.read(DECISIONS, touched)
-        if current is None:
-            current = incoming.limit(0)
-        merged = self.parts.stage(DECISIONS, merge_decisions(current, incoming), BUCKET, touched)
-        return StagedMerge(incoming, current, merged)
-
-    def merge(self, lines: DataFrame, label: str | None = None) -> None:
-        """Merge raw order lines; a batch already applied under ``label`` is skipped."""
-        label = label or uuid.uuid4().hex
-        if not self.parts.has_label(label):
-            self.parts.commit([self.stage_merge(lines).merged], label)
+        stored = self.decisions()
+        current = incoming.limit(0) if stored is None else stored.where(F.col(BUCKET).isin(touched))
+        merged = stored_by(merge_decisions(current, incoming), BUCKET, "merged-orders")
+        return ComparedBatch(incoming, current, merged, touched)
+
+    def keep(self, batch: ComparedBatch) -> None:
+        """Make the merged buckets the stored ones."""
+        self.tables.replace(DECISIONS, batch.merged, BUCKET, batch.buckets)
+
+    def merge(self, lines: DataFrame) -> None:
+        """Merge raw order lines; merging the same lines again changes nothing."""
+        self.keep(self.compare(lines))
 
     def cleaned(self) -> DataFrame:
         """The cleaned orders table: valid decisions only."""

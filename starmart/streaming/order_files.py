@@ -2,11 +2,10 @@
 
 New files under the landing folder are read incrementally with the declared
 order-line schema.  Each micro-batch is merged into a
-:class:`CleanedOrdersStore`; the merge is labelled with the batch id, so a
-batch replayed after a failure (Spark re-runs the last uncommitted batch on
-restart) is recognised and skipped, and the checkpoint folder keeps which
-files were already read.  Together they give every line exactly one effect
-across stops and restarts.
+:class:`CleanedOrdersStore`.  A merge has the same result when it is repeated, so
+a batch that Spark runs again after a failure does no harm, and the checkpoint
+folder keeps which files were already read.  Together they give every line exactly
+one effect across stops and restarts.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ def run_order_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, label=f"{checkpoint}#{batch_id}")
+        store.merge(batch)
 
     query = (
         lines.writeStream.foreachBatch(apply)
