@@ -9,13 +9,15 @@ store tables write under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import clamped_delay, date_key as date_key_of, parse_iso_date, parse_mixed_date, strip_ws
 from .operators.lookup import lookup_key
 from .operators.ranges import in_any_range
-from .plans import customers, dimensions, fact, orders, products, quality, reports, scd2, segments
+from .plans import customers, dimensions, fact, orders, products, quality, reports, scd2, segments, slices
 from .plans import rebuild
 from .plans.build import WarehouseBuild
 from .session import fresh_workspace
@@ -483,6 +485,24 @@ def measure_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.measure_rollup(wb.fact_sales, wb.dim_date, wb.dim_region, wb.dim_customer)
 
 
+def sales_subtotals(spark: SparkSession, root: str, attributes: Sequence[str] = ("year", "category", "admin_region", "segment")) -> DataFrame:
+    """All fact measures by every combination of the named attributes of dimensions."""
+    wb = warehouse(spark, root)
+    return slices.sales_subtotals(wb.fact_sales, wb.dimensions(), attributes)
+
+
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Returned and cancelled shares of sales by quarter, category and delivery region."""
+    wb = warehouse(spark, root)
+    return slices.return_rates(wb.fact_sales, wb.dim_date, wb.dim_product, wb.dim_region)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each channel and first month buy again, month by month."""
+    wb = warehouse(spark, root)
+    return slices.cohort_retention(wb.fact_sales, wb.dim_customer)
+
+
 def basket_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Average delivered basket per customer segment."""
     wb = warehouse(spark, root)

@@ -32,11 +32,18 @@ VERSION_COLUMNS = [
 ]
 
 
+def feed_records(records: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The record that counts of every product in every feed, with the feed's date."""
+    return versioned_records(records).join(feeds.select("feed_id", "feed_date"), "feed_id", "left")
+
+
 def product_versions(records: DataFrame, feeds: DataFrame, params: WarehouseParams) -> DataFrame:
     """One row per product version with validity dates and a current flag."""
-    per_feed = versioned_records(records).join(
-        feeds.select("feed_id", "feed_date"), "feed_id", "left"
-    )
+    return open_versions(feed_records(records, feeds), params)
+
+
+def open_versions(per_feed: DataFrame, params: WarehouseParams) -> DataFrame:
+    """The versions that ``feed_records`` of whole products open, one after another."""
     history = Window.partitionBy("product_id").orderBy("received_at", "feed_id")
     changed = reduce(
         lambda a, b: a | b,
