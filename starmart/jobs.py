@@ -9,6 +9,7 @@ store tables write under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from .plans import rebuild
 from .plans.build import WarehouseBuild
 from .session import fresh_workspace
 from .settings import DEFAULT_PARAMS, WarehouseParams
+from .sinks.fact_index import IndexedFact, search_costs
+from .sinks.partitions import PartitionedTables
 from .sinks.store import AUDIT, BUILT, DIMENSIONS, REPORTING, WarehouseStore, column_defaults
 from .sources.tables import RawTables
 
@@ -671,6 +674,13 @@ def layout_fact(spark: SparkSession, root: str) -> DataFrame:
     return write_fact_by_period(warehouse(spark, root).fact_sales, f"{work}/fact_sales_by_period")
 
 
+def index_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact for searches by any one key; returns what such searches find and open."""
+    index = IndexedFact(PartitionedTables(spark, f"indexed_{uuid.uuid4().hex[:12]}", f"{fresh_workspace(spark, 'index')}/tables"))
+    index.store(warehouse(spark, root).fact_sales)
+    return search_costs(index)
+
+
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse, then recompute and overwrite the three stored reports."""
     store, work = _store(spark, "refresh-reports")
