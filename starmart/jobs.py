@@ -21,7 +21,7 @@ from .operators.ranges import in_any_range
 from .plans import customers, dimensions, fact, orders, products, quality, reports, scd2, segments, slices
 from .plans import rebuild
 from .plans.build import WarehouseBuild
-from .session import fresh_workspace
+from .session import checkpoint_root, fresh_workspace
 from .settings import DEFAULT_PARAMS, WarehouseParams
 from .sinks.fact_index import IndexedFact, search_costs
 from .sinks.partitions import PartitionedTables
@@ -707,5 +707,9 @@ def list_warehouse_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     """Write a rebuild to a fresh run folder and make it current only if all checks pass."""
-    store, work = _store(spark, "publish")
-    return rebuild.publish(RawTables(spark, root), store, DEFAULT_PARAMS, f"{work}/run")
+    return rebuild.publish(RawTables(spark, root), published_store(spark), DEFAULT_PARAMS, fresh_workspace(spark, "published-run"))
+
+
+def published_store(spark: SparkSession) -> WarehouseStore:
+    """The store whose log of published runs every session with the same shared folder finds."""
+    return WarehouseStore(spark, f"{checkpoint_root(spark)}/starmart/published")

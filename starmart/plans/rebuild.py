@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,48 +147,36 @@ def full_rebuild(raw: RawTables, store: WarehouseStore, params: WarehouseParams,
     return RebuildResult(sb, store, counts, store.spark.table("audit.integrity_checks"))
 
 
+SET_ASIDE = "sales_set_aside"
+
+
 def publish(raw: RawTables, store: WarehouseStore, params: WarehouseParams, run_dir: str) -> DataFrame:
     """Write a complete rebuild under ``run_dir`` and make it current only if every check passes.
 
-    All tables of the run are written and audited first; then one row of the
-    store's log makes them current together.  A stop at any earlier point leaves
-    the published warehouse as it was; ``store.published_tables()`` reads it.  Returns one row per object with its run location, row count and
-    whether the run was published, plus one row per failed check.
+    Sales without a positive quantity are set aside, beside the run, before the fact and
+    its reports.  All ten objects are written and checked first; then one row of the
+    store's log makes them current together.  A stop at any earlier point leaves the
+    published warehouse as it was.  Returns one row per object: its name, number of
+    rows and whether this run became current.
     """
-    spark = raw.spark
     wb = staged_build(raw, params, f"{run_dir}/work")
-    paths: dict[str, str] = {}
+    paths = {name: f"{run_dir}/warehouse/{name}" for name in (*DIMENSIONS, FACT)}
     built = wb.dimensions()
-    stored: dict[str, DataFrame] = {}
-    for name in DIMENSIONS:
-        paths[name] = f"{run_dir}/warehouse/{name}"
-        stored[name] = stage(conform_to(built[name], schemas.WAREHOUSE_SCHEMAS[name]), paths[name])
-    sb = wb.with_tables(**stored)
-    paths[FACT] = f"{run_dir}/warehouse/{FACT}"
-    stored[FACT] = stage(conform_to(sb.fact_sales, schemas.FACT_SALES), paths[FACT])
-    sb = sb.with_tables(fact_sales=stored[FACT])
-    for name, df in sb.reports().items():
+    stored = {name: stage(conform_to(built[name], schemas.WAREHOUSE_SCHEMAS[name]), paths[name]) for name in DIMENSIONS}
+    sales = stage(conform_to(wb.with_tables(**stored).fact_sales, schemas.FACT_SALES), f"{run_dir}/work/{FACT}")
+    positive = F.coalesce(F.col("quantity") > 0, F.lit(False))
+    stage(sales.where(~positive), f"{run_dir}/{SET_ASIDE}")
+    stored[FACT] = stage(sales.where(positive), paths[FACT])
+    for name, df in wb.with_tables(**stored).reports().items():
         paths[name] = f"{run_dir}/reporting/{name}"
         stored[name] = stage(df, paths[name])
     checks = quality.integrity_report(
         stored[FACT], stored["dim_date"], stored["dim_product"], stored["dim_customer"],
         stored["dim_region"], stored["dim_status"], params,
     )
-    failed = [r.check_name for r in checks.where(F.col("problem_count") > 0).select("check_name").collect()]
-    ok = not failed
-    if ok:
+    checks = stage(checks, f"{run_dir}/integrity_checks")
+    sound = checks.where(F.col("problem_count") > 0).isEmpty()
+    if sound:
         store.make_current(paths)
-    rows = [(name, path, ok) for name, path in paths.items()]
-    summary = spark.createDataFrame(rows, "object_name string, location string, published boolean")
-    counts = None
-    for name, df in stored.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("object_name"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    result = summary.join(counts, "object_name")
-    failures = checks.where(F.col("problem_count") > 0).select(
-        F.col("check_name").alias("object_name"),
-        F.lit(None).cast("string").alias("location"),
-        F.lit(False).alias("published"),
-        F.col("problem_count").alias("row_count"),
-    )
-    return result.unionByName(failures)
+    counts = [df.agg(F.lit(name).alias("object_name"), F.count("*").alias("row_count")) for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts).withColumn("is_current", F.lit(sound))

@@ -64,6 +64,10 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _column_types(df: DataFrame) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in df.schema.fields]
+
+
 @dataclass
 class WarehouseStore:
     """The warehouse tables of one location, registered in the session catalog."""
@@ -86,10 +90,14 @@ class WarehouseStore:
         return rows[0].data_type if rows else None
 
     def _point(self, table: str, path: str, columns_ddl: str | None, comment: str | None = None) -> None:
-        """Register ``table`` at ``path``; an entry at another path is re-registered (files stay)."""
+        """Register ``table`` at ``path``.  An existing table moves there and never disappears, unless its columns differ."""
         current = self._current_location(table)
         if current is not None and current.rstrip("/").removeprefix("file:") == path.rstrip("/").removeprefix("file:"):
             return
+        if current is not None and _column_types(self.spark.table(table)) == _column_types(self.spark.read.parquet(path)):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(table)
+            return
         if current is not None:
             self.spark.sql(f"DROP TABLE {table}")
         cols = f"({columns_ddl}) " if columns_ddl else ""
@@ -166,6 +174,13 @@ class WarehouseStore:
         latest = self._latest_run()
         return {name: self.spark.read.parquet(path) for name, path in latest.paths.items()} if latest else {}
 
+    def open_published(self) -> list[str]:
+        """Let this session read the latest published run by the names of its tables; returns these."""
+        tables = self.published_tables()
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return sorted(tables)
+
     def list_objects(self) -> DataFrame:
         """(namespace, object_name, kind) for every table in the warehouse namespaces."""
         rows = []

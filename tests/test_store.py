@@ -57,12 +57,13 @@ def test_layout_keeps_rows_and_filters(spark, smallest):
     assert stored.where("region_key = 3").count() == fact.where("region_key = 3").count()
 
 
-def test_publish_reports_each_object(spark, smallest):
-    out = jobs.publish_warehouse_run(spark, smallest).collect()
-    names = {r.object_name for r in out}
-    assert {"fact_sales", "dim_date", "monthly_revenue"} <= names
-    published = {r.published for r in out if r.location is not None}
-    assert len(published) == 1
+def test_another_session_reads_what_the_job_published(spark, smallest):
+    counts = {r.object_name: r.row_count for r in jobs.publish_warehouse_run(spark, smallest).where("is_current").collect()}
+    assert len(counts) == 10
+    other = spark.newSession()
+    assert jobs.published_store(other).open_published() == sorted(counts)
+    assert {name: other.table(name).count() for name in counts} == counts
+    assert other.table("fact_sales").where("quantity <= 0 or quantity is null").isEmpty()
 
 
 def test_every_sale_matches_one_product_version(spark, smallest):

@@ -132,21 +132,33 @@ def test_a_row_stored_without_some_columns_gets_their_defaults(spark, tmp_path):
 
 
 def test_a_run_becomes_current_as_a_whole_and_only_if_checks_pass(spark, smallest, tmp_path):
-    for name in TABLES:
-        table = spark.read.parquet(f"{smallest}/{name}.parquet")
-        # Other quantities are stored as 0, which an integrity check forbids.
-        (table.where("quantity rlike '^[1-9]$'") if name == "order_rows" else table).write.parquet(f"{tmp_path}/raw/{name}.parquet")
     store = WarehouseStore(spark, f"{tmp_path}/store")
     assert store.published_tables() == {}
-    result = rebuild.publish(RawTables(spark, f"{tmp_path}/raw"), store, DEFAULT_PARAMS, f"{tmp_path}/run1").collect()
-    assert len(result) == 10 and all(r.published for r in result)
+    result = rebuild.publish(RawTables(spark, smallest), store, DEFAULT_PARAMS, f"{tmp_path}/run1").collect()
+    assert len(result) == 10 and all(r.is_current for r in result)
     sales = store.published_tables()["fact_sales"].count()
     assert sales > 0 and len(store.published_tables()) == 10
-    rejected = rebuild.publish(RawTables(spark, smallest), store, DEFAULT_PARAMS, f"{tmp_path}/run2").collect()
-    assert not any(r.published for r in rejected)
+    assert spark.read.parquet(f"{tmp_path}/run1/{rebuild.SET_ASIDE}").where("quantity > 0").isEmpty()
+    for name in TABLES:
+        table = spark.read.parquet(f"{smallest}/{name}.parquet")
+        # A price that rounds to an amount of 0, which an integrity check forbids.
+        price = F.when(F.col("quantity") == "1", "0.001").otherwise(F.col("unit_price")) if name == "order_rows" else None
+        (table if price is None else table.withColumn("unit_price", price)).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    rejected = rebuild.publish(RawTables(spark, f"{tmp_path}/raw"), store, DEFAULT_PARAMS, f"{tmp_path}/run2").collect()
+    assert len(rejected) == 10 and not any(r.is_current for r in rejected)
     assert store.published_tables()["fact_sales"].count() == sales
 
 
+def test_a_replaced_table_never_disappears(spark, tmp_path, monkeypatch):
+    store = WarehouseStore(spark, str(tmp_path))
+    store.save("audit", "moved", spark.range(3))
+    asked = []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, run=type(spark).sql: asked.append(text) or run(self, text, *args))
+    store.save("audit", "moved", spark.range(5))
+    assert spark.table("audit.moved").count() == 5
+    assert any("SET LOCATION" in text for text in asked) and not any("DROP" in text for text in asked)
+
+
 def test_built_tables_are_stored_and_replaced(spark, smallest):
     for _ in range(2):
         cleaned = jobs.clean_products(spark, smallest).count()
