@@ -16,6 +16,7 @@ from .text import (
     matches_fully,
     nullify_tokens,
     recode,
+    strip_accents,
     strip_ws,
     title_case,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "parse_mixed_date",
     "recode",
     "round_money",
+    "strip_accents",
     "strip_ws",
     "title_case",
 ]

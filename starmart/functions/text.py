@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,10 +47,25 @@ def fold_accents(c: Column | str) -> Column:
     return F.translate(_col(c), ACCENTED, PLAIN)
 
 
+@cache
+def _without_marks() -> tuple[str, str]:
+    """Characters that are one letter and combining marks, and these letters."""
+    bare = {}
+    for c in map(chr, range(0xC0, 0x20000)):
+        parts = [x for x in unicodedata.normalize("NFD", c) if not unicodedata.combining(x)]
+        if len(parts) == 1 and parts[0] != c:
+            bare[c] = parts[0]
+    return "".join(bare), "".join(bare.values())
+
+
+def strip_accents(c: Column | str) -> Column:
+    """Letters without their accents, whether these are part of a character or follow it."""
+    return F.regexp_replace(F.translate(_col(c), *_without_marks()), r"\p{M}", "")
+
+
 def nullify_tokens(c: Column | str, tokens: tuple[str, ...] = ("NA", "N/A", "null")) -> Column:
-    """Null a value that is empty, only white space, or one of ``tokens``."""
-    s = strip_ws(c)
-    return F.when((s == "") | s.isin(*tokens), F.lit(None).cast("string")).otherwise(_col(c))
+    """Null a value that is empty, only white space, or exactly one of ``tokens``."""
+    return F.when((strip_ws(c) == "") | _col(c).isin(*tokens), F.lit(None).cast("string")).otherwise(_col(c))
 
 
 def recode(c: Column | str, mapping: Mapping[str, str], default: str | None) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions import clamped_delay, date_key as date_key_of, parse_iso_date, parse_mixed_date, strip_ws
 from .operators.lookup import lookup_key
 from .operators.ranges import in_any_range
-from .plans import customers, dimensions, fact, orders, products, quality, reports, scd2, segments, slices
+from .plans import conform, customers, dimensions, fact, orders, products, quality, reports, scd2, segments, slices
 from .plans import rebuild
 from .plans.build import WarehouseBuild
 from .session import checkpoint_root, fresh_workspace
@@ -255,6 +255,11 @@ def customer_identity_map(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_identity_map(wb.raw.shoppers, wb.clean_orders)
 
 
+def link_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every account with its person's first account, found by emails, phones, names and birth dates."""
+    return customers.linked_accounts(RawTables(spark, root).shoppers)
+
+
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
     """One current, cleaned record per product; stored, with counts of inactive products and filled prices."""
     wb = warehouse(spark, root)
@@ -278,6 +283,14 @@ def harmonize_city(spark: SparkSession, root: str) -> DataFrame:
     return harmonize(raw, "raw_city", wb.orders_city_lookup, out="city")
 
 
+def suggest_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities typed in orders and accounts that no dictionary knows, with what they probably mean."""
+    wb = warehouse(spark, root)
+    ordered = _lines(wb).select(F.lit(conform.ORDERS).alias("dictionary"), F.col("delivery_city").alias("city"))
+    lived = wb.raw.shoppers.select(F.lit(conform.CUSTOMERS).alias("dictionary"), "city")
+    return conform.suggest_cities(ordered.unionByName(lived), wb.alias_dictionary, wb.raw.cities)
+
+
 def enrich_region(spark: SparkSession, root: str) -> DataFrame:
     """Administrative region of every harmonised delivery city."""
     wb = warehouse(spark, root)

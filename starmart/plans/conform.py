@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import fold_accents, strip_ws
+from ..functions import fold_accents, strip_accents, strip_ws
 from ..operators.lookup import broadcast_if_bounded
+from ..session import store_once
 from ..settings import UNKNOWN_CITY
 
 ORDERS = "orders"
@@ -76,6 +77,43 @@ def harmonize_city(df: DataFrame, column: str, lookup: DataFrame, out: str | Non
     )
 
 
+def _with_letters_left_out(text: Column) -> Column:
+    """The text and all texts that leaving out one or two of its characters gives."""
+
+    def shorter(t: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.char_length(t), F.lit(1)))
+        return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.char_length(t))))
+
+    once = F.array_distinct(shorter(text))
+    return F.array_distinct(F.concat(F.array(text), once, F.flatten(F.transform(once, shorter))))
+
+
+def suggest_cities(typed: DataFrame, dictionary: DataFrame, cities: DataFrame) -> DataFrame:
+    """Typed cities that a dictionary lacks, with the nearest standard cities at most two edits away.
+
+    ``typed`` has one row per (dictionary, city) as typed by someone, nulls allowed.
+    Accents and case do not count as edits.  Two texts that are two edits apart become
+    equal when up to two characters of each are left out, so candidates come from an
+    equal join on such shortened texts instead of comparing all texts with all cities.
+    A typed city without a suggestion has one row with nulls.
+    """
+    text = F.lower(strip_ws("city")).alias("typed_city")
+    counted = typed.select("dictionary", text).where("typed_city <> ''").groupBy("dictionary", "typed_city").agg(F.count("*").alias("row_count"))
+    aliases = dictionary.select("dictionary", F.col("alias").alias("typed_city"))
+    unknown = store_once(counted.join(broadcast_if_bounded(aliases), ["dictionary", "typed_city"], "left_anti"), "unknown-cities")
+
+    names = cities.select(strip_ws("city").alias("suggested_city")).distinct()
+    names = names.withColumn("_name", strip_accents(F.lower("suggested_city")))
+    longest = names.agg(F.coalesce(F.max(F.char_length("_name")), F.lit(0))).first()[0]
+    keyed = names.withColumn("_part", F.explode(_with_letters_left_out(F.col("_name"))))
+    texts = unknown.select("typed_city", strip_accents("typed_city").alias("_text")).distinct()
+    texts = texts.where(F.char_length("_text") <= longest + 2)
+    close = texts.withColumn("_part", F.explode(_with_letters_left_out(F.col("_text")))).join(broadcast_if_bounded(keyed), "_part")
+    close = close.select("typed_city", "suggested_city", F.levenshtein("_text", "_name").alias("distance")).where("distance <= 2").distinct()
+    nearest = close.withColumn("_least", F.min("distance").over(Window.partitionBy("typed_city"))).where("distance = _least").drop("_least")
+    return unknown.join(nearest, "typed_city", "left").select("dictionary", "typed_city", "suggested_city", "row_count", "distance")
+
+
 def region_lookup(cities: DataFrame) -> DataFrame:
     """(city, admin_region) of the reference, one row per city, broadcastable."""
     ref = cities.groupBy("city").agg(F.max("admin_region").alias("_ref_region"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lit_date, parse_iso_date, recode, strip_ws, title_case
 from ..operators.dedup import keep_greatest
+from ..operators.groups import linked_groups
 from ..session import store_once
 from ..settings import STATUS_DELIVERED, UNKNOWN_LABEL, WarehouseParams
 from .orders import unpivot_counts
@@ -134,6 +135,32 @@ def customer_identity_map(shoppers: DataFrame, clean_orders: DataFrame) -> DataF
     )
 
 
+def linked_accounts(shoppers: DataFrame) -> DataFrame:
+    """Every account with the first account of its person and the number of accounts that person has.
+
+    Accounts match by a well-shaped email, or by two of phone, full name and birth
+    date.  Each way to match makes one text per account; accounts with equal texts, and
+    all that these match in turn, are one person.
+    """
+    name, birth = full_name(), parse_iso_date("birth_date").cast("string")
+    phone = F.regexp_replace("phone", "[^0-9]", "")
+    known = shoppers.select(
+        F.col("customer_id").alias("item"),
+        F.when(email_group().rlike(EMAIL_PATTERN), email_group()).alias("email"),
+        F.when(phone != "", phone).alias("phone"),
+        F.when(name != "", name).alias("name"),
+        birth.alias("birth"),
+    )
+    ways = [("email", "email"), ("phone", "name"), ("phone", "birth"), ("name", "birth")]
+    # Lengths keep texts of different parts apart.
+    texts = [F.concat(F.lit(f"{a}+{b}:"), F.char_length(a).cast("string"), F.lit(":"), F.col(a), F.col(b)) for a, b in ways]
+    first = linked_groups(known.select("item", F.explode(F.array(*texts)).alias("feature")))
+    people = shoppers.select("customer_id").join(first, F.col("customer_id") == F.col("item"), "left")
+    people = store_once(people.select("customer_id", F.coalesce("first", "customer_id").alias("person_id")), "people")
+    sizes = store_once(people.groupBy("person_id").agg(F.count("*").alias("account_count")), "person-sizes")
+    return people.join(sizes, "person_id").select("customer_id", "person_id", "account_count")
+
+
 def customer_audit_counts(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Rows removed or changed by each customer rule, as (dataset, rule, row_count).
 

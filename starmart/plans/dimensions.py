@@ -105,14 +105,15 @@ def dim_product(cleaned: DataFrame, first_seen: DataFrame, params: WarehousePara
     )
 
 
-def customer_keys(customers: DataFrame) -> DataFrame:
-    """Keys 1..n by signup date (missing dates last), ties by line_no."""
+def customer_keys(customers: DataFrame, start: int = 1) -> DataFrame:
+    """Keys from ``start`` on by signup date (missing dates last), ties by line_no."""
     missing = F.col("signup_date").isNull()
     return dense_keys(
         customers,
         "customer_key",
         order=[missing, F.col("signup_date"), F.col("line_no")],
         bucket=[missing, F.col("signup_date"), position_bucket("line_no")],
+        start=start,
     )
 
 

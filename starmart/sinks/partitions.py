@@ -49,6 +49,14 @@ class PartitionedTables:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{part}` = {value!r})")
         self.spark.catalog.refreshTable(name)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an unpartitioned table; they must not be read from the table itself."""
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            rows.select(self.spark.table(name).columns).write.insertInto(name)
+        else:
+            rows.write.saveAsTable(name)
+
 
 def stored_by(rows: DataFrame, part: str, label: str) -> DataFrame:
     """``rows`` stored once, those of a partition together.

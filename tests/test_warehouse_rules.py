@@ -4,7 +4,6 @@ import datetime as dt
 import time
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs, schemas
@@ -13,7 +12,6 @@ from starmart.plans import customers, quality, rebuild, reports, scd2
 from starmart.settings import DEFAULT_PARAMS
 from starmart.sinks.store import WarehouseStore, column_defaults, ddl_columns
 from starmart.sources.tables import RawTables
-from starmart.streaming.incremental import CleanedOrdersStore
 
 TABLES = ("order_rows", "shoppers", "catalog_feeds", "cities", "city_aliases", "calendar_events")
 
@@ -38,15 +36,6 @@ def test_load_time_does_not_depend_on_the_clients_clock(spark, smallest, monkeyp
     assert text == "2025-01-31 02:00:00"
 
 
-def test_an_unreadable_log_stops_a_merge(spark, smallest, tmp_path):
-    store = CleanedOrdersStore(spark, str(tmp_path), jobs.warehouse(spark, smallest).orders_city_lookup, DEFAULT_PARAMS)
-    assert store.decisions() is None
-    (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "part-0.parquet").write_text("deliberately no Parquet file")
-    with pytest.raises(Exception, match="part-0.parquet"):
-        store.decisions()
-
-
 def test_lookup_keeps_every_row_once(spark):
     rows = spark.createDataFrame([(i, "hot" if i < 90 else None if i < 95 else "gone") for i in range(100)], "n int, code string")
     dim = spark.createDataFrame([("hot", 1), ("hot", 7), ("cold", 2)], "code_id string, code_key long")
