@@ -8,6 +8,7 @@ Vectors that share a bucket in any table are compared by their exact cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,11 +99,18 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = LEAST_COSINE)
     Vectors link where their cosine in double precision is ``least_cosine`` or
     more; n_links counts the other vectors that are linked directly, component_id
     is the smallest vec_id that links reach, and the vector with that id is kept.
-    Vectors that cannot be compared (see ``usable_vectors``) link with nothing.
+    Vectors of different lengths never link.  Vectors that cannot be compared (see ``usable_vectors``) link with nothing.
     Equal vectors are compared once and counted as often as they occur.  Rows
     without a vec_id are left out; an empty table gives no rows.
     """
-    usable = usable_vectors(table)
+    compared = reduce(DataFrame.unionByName, (_compared(usable, least_cosine) for usable in usable_vectors(table)))
+    ids = table.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id is not null")
+    alone = ids.join(compared.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return compared.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _compared(usable: DataFrame, least_cosine: float) -> DataFrame:
+    """vec_id, n_links and component_id of vectors of one length."""
     classes = stage(usable.groupBy("embedding").agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")), "classes")
     rows = _bucketed(classes, True).withColumn("number", F.col("bucket").bitwiseAND(F.lit(63)).cast("int"))
     found = stage(_linked(deal_buckets(rows, _bucketed(classes, False)), least_cosine), "links")
@@ -110,7 +118,4 @@ def near_duplicate_vectors(table: DataFrame, least_cosine: float = LEAST_COSINE)
     linked = found.groupBy("a").agg(F.sum("links").alias("links"))
     told = classes.join(linked, F.col("member") == F.col("a"), "left").join(reached, F.col("member") == F.col("node"), "left")
     told = stage(told.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "member").alias("component_id")), "labels")
-    compared = usable.join(told, "embedding").select("vec_id", "n_links", "component_id")
-    ids = table.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id is not null")
-    alone = ids.join(compared.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return compared.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return usable.join(told, "embedding").select("vec_id", "n_links", "component_id")

@@ -45,7 +45,9 @@ HEAD = frozenset("html head base link meta".split())
 # Elements that an opening tag of the same kind or the end of their parent closes.
 LOOSE = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
-ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "button"))
+ASIDE = frozenset(("nav", "footer", "aside", "menu", "dialog", "button"))
+# Elements beside the article, unless they hold it or all text of the page.
+FRAMES = frozenset(("form", "header"))
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|footer|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
@@ -63,6 +65,7 @@ class Block:
     # Numbers of the elements around it whose names tell of no article, and how many of these are around its innermost article element.
     wrappers: tuple[int, ...] = ()
     outer: int = 0
+    framed: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -80,7 +83,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[str]]:
         nonlocal now
         if now.parts:
             blocks.append(now)
-        now = Block(place.path, place.aside, place.article, place.wrappers, place.outer)
+        now = Block(place.path, place.aside, place.article, place.wrappers, place.outer, place.framed)
 
     for m in _TOKEN.finditer(page):
         if opened and opened[-1][0] == "head" and (m["text"] or "").strip() + (m["tag"] or "") and not m["close"] and (m["tag"] or "").lower() not in HEAD:
@@ -112,10 +115,11 @@ def page_blocks(page: str) -> tuple[list[Block], list[str]]:
             opened.append((tag, place))
             begins = tag in ARTICLE or names == "main"
             article = place.article or begins
-            aside = place.aside or tag in ASIDE or (tag == "header" and not article)
+            aside = place.aside or tag in ASIDE
+            framed = not begins and (place.framed or (tag in FRAMES and not (tag == "header" and article)))
             named = tag not in ("html", "body") and not begins and bool(ASIDE_NAMES.search(names))
             wrappers = (*place.wrappers, len(paths)) if named else place.wrappers
-            place = Block(f"{place.path}/{tag}{'.' + names.split()[0] if names.strip() else ''}", aside, article, wrappers, len(wrappers) if begins else place.outer)
+            place = Block(f"{place.path}/{tag}{'.' + names.split()[0] if names.strip() else ''}", aside, article, wrappers, len(wrappers) if begins else place.outer, framed)
             paths.append(place.path)
         begin()
         links = 0
@@ -135,6 +139,7 @@ def _article_blocks(blocks: list[Block]) -> list[Block]:
     there is no text outside.
     """
     blocks = [b for b in blocks if not b.aside]
+    blocks = [b for b in blocks if not b.framed] or blocks
     blocks = [b for b in blocks if b.article] or blocks
     sizes: dict[tuple[int, ...], int] = defaultdict(int)
     for b in [b for b in blocks if not b.wrappers or (b.article and len(b.wrappers) == b.outer)] or blocks:

@@ -112,15 +112,15 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_P
     first, size = (np.cumsum(counts) - counts)[order], counts[order]
     steps = int(size[0]) if len(size) else 0
     active = np.searchsorted(-size, -np.arange(steps), side="left")
-    label, origin = np.zeros(len(scores), np.int8), np.zeros(scores.shape, np.int8)
-    best, own = np.zeros((len(counts), scores.shape[1]), np.float32), np.arange(scores.shape[1], dtype=np.int8)
+    label, origin = np.zeros(len(scores), np.int16), np.zeros(scores.shape, np.int16)
+    best, own = np.zeros((len(counts), scores.shape[1]), np.float32), np.arange(scores.shape[1], dtype=np.int16)
     for t in range(steps):
         n = active[t]
         at, now = first[:n] + t, best[:n]
         leader = now.argmax(axis=1)
         switched = now[np.arange(n), leader][:, None] - np.float32(penalty)
         stay = now >= switched
-        origin[at] = np.where(stay, own, leader[:, None].astype(np.int8))
+        origin[at] = np.where(stay, own, leader[:, None].astype(np.int16))
         now = np.where(stay, now, switched) + scores[at]
         best[:n] = now - now.max(axis=1, keepdims=True)
     state = best.argmax(axis=1)

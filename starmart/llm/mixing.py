@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starmart.llm.staging import stage
 from starmart.operators.lookup import broadcast_if_bounded
 
-# Tokens are counted as runs of characters other than white space, so that mixing needs no tokenizer.
-TOKENS = r"regexp_count(coalesce(text, ''), '\\S+') + 1L"
+# Tokens are estimated, so that mixing needs no tokenizer: one for three characters, and one more for each byte beyond the first of a character.
+TOKENS = "char_length(coalesce(text, '')) div 3 + octet_length(coalesce(text, '')) - char_length(coalesce(text, '')) + 1"
 # Halvings per pass over the source table, and passes.
 _HALVINGS, _PASSES = 5, 5
 # Documents per block of a permutation, on average.
@@ -68,7 +68,7 @@ def fit_exponent(sources: DataFrame, target: MixtureTarget) -> float:
 def mix_sources(docs: DataFrame, target: MixtureTarget = MixtureTarget(), budget: int | None = None) -> DataFrame:
     """Rows of ``docs`` (doc_id, text, source, ...) drawn to the target weights, with epoch and mix_position.
 
-    ``budget`` is in tokens (white-space words, and one more per document); by
+    ``budget`` is in tokens (estimated from characters and bytes, see ``TOKENS``); by
     default it is the smallest that draws every document at least once.  A source
     whose part is q times its tokens gives floor(q) whole epochs and of the next
     one the first documents of its permutation until the budget is met, the

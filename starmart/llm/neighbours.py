@@ -11,6 +11,7 @@ of those are the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,13 +92,16 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, trees: int
     """query_id, rank (from 1), vec_id and score of the ``k`` nearest vectors found for each query.
 
     ``is_query`` is an SQL condition on vec_id; candidates are all usable vectors
-    (see ``usable_vectors``) but the query's own.  Nearest is the largest inner
+    of the query's length (see ``usable_vectors``) but the query's own.  Nearest is the largest inner
     product in double precision, ties go to the smaller vec_id.  A row that repeats
     a vec_id is one more candidate.  With fewer candidates than ``k`` all are
     returned, with none the query has no row.  Every query visits every shard, in
     streams: a task holds one shard and one batch of queries at a time.
     """
-    vectors = usable_vectors(table)
+    return reduce(DataFrame.unionByName, (_nearest(vectors, is_query, k, trees, enough) for vectors in usable_vectors(table)))
+
+
+def _nearest(vectors: DataFrame, is_query: str, k: int, trees: int, enough: float) -> DataFrame:
     shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_VECTORS))
     stored = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("query"), "vec_id", "embedding")
     asked = vectors.where(is_query).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("query"), "vec_id", "embedding")

@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """
     if max_bits > 3:
         raise ValueError("keys find fingerprints that differ in at most 3 bits")
-    prints = stage(fingerprints(docs, words), "fingerprints")
+    prints = stage(fingerprints(docs.select("doc_id", "text"), words), "fingerprints")
     values = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("member")), "values")
     named = values.where("member is not null")
     links = _linked(deal_buckets(_keyed(named)), max_bits)
@@ -156,11 +156,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     """
     if max_bits > 3:
         raise ValueError("keys find fingerprints that differ in at most 3 bits")
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    # Other names for the columns, which may be called like those added here.
+    rows = docs.select(*(F.col(f"`{c}`").alias(f"kept_{c}") for c in docs.columns), row)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "_row")).alias("first")
-    values = stage(fingerprints(rows, words).groupBy("fingerprint").agg(first), "values")
+    values = stage(fingerprints(docs.select("doc_id", "text", row), words).groupBy("fingerprint").agg(first), "values")
     links = _linked(deal_buckets(_keyed(values.select("fingerprint", F.col("fingerprint").alias("member")))), max_bits)
     joined = values.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
     kept = stage(joined.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first._row"), "kept")
     chosen = rows.join(kept, "_row", "left_semi")
-    return chosen.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1").select(docs.columns)
+    return chosen.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1").select(*(F.col(f"`kept_{c}`").alias(c) for c in docs.columns))

@@ -42,15 +42,17 @@ class TextEncoder(dict):
     The tokenizer parts letters, digits, marks and white space before it looks for
     tokens, and joins only a space to the word behind it.  So a text may be cut
     before each single space or line end, and the ids of its parts joined are the
-    ids of the text.
+    ids of the text.  The name of a special token in a text gives its id, as the
+    tokenizer has it, or with ``plain`` the ids of its letters.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.marks: dict[str, bytes] = {}
@@ -83,6 +85,8 @@ class TextEncoder(dict):
         """The ids of the whole text as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
+        if any(name in text for name in self.special):
+            return self.encode_directly(text)
         if text[-1] in _SPACE or any(run in text for run in (_ASCII_RUNS if text.isascii() else _RUNS)):
             parts = _PIECES.findall(text)
             return b"".join([self[p[1:]] if p[0] == " " and p[1:2].strip(_SPACE) else self.encode_directly(p) for p in parts])
@@ -94,13 +98,13 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, plain: bool = False) -> TextEncoder:
     """One encoder per Python worker and tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain)
 
 
-def encoded(texts: Iterable[str | None], path: str, end_id: int) -> Iterator[np.ndarray]:
-    """The ids of each text, closed by ``end_id``."""
-    encoder, end = text_encoder(path), np.array([end_id], dtype="<u4").tobytes()
+def encoded(texts: Iterable[str | None], path: str, end_id: int, plain: bool = False) -> Iterator[np.ndarray]:
+    """The ids of each text, closed by ``end_id``; ``plain`` texts hold no special tokens."""
+    encoder, end = text_encoder(path, plain), np.array([end_id], dtype="<u4").tobytes()
     for text in texts:
         yield np.frombuffer(encoder.encode(text) + end, dtype="<u4")

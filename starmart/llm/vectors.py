@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and embedding of the rows that can be compared.
+def usable_vectors(table: DataFrame) -> list[DataFrame]:
+    """vec_id and embedding of the rows that can be compared, one table for each length of vector.
 
-    Left out are vectors that are null, empty or zero, that hold null or
-    non-finite components, or whose length is not the most frequent one (the
-    longer of equally frequent ones), and rows without vec_id.
+    Left out are vectors that are null, empty or zero, that hold null or non-finite
+    components, or that are the only one of their length, and rows without vec_id.
+    There is at least one table; it may be empty.
     """
     table = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null")
     sound = table.where(
         "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     )
-    common = sound.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return sound.where(F.size("embedding") == (common["length"] if common else 0))
+    lengths = sound.groupBy(F.size("embedding").alias("length")).count().where("count > 1").collect()
+    return [sound.where(F.size("embedding") == n) for n in sorted(r.length for r in lengths) or [0]]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -192,7 +192,7 @@ def test_mixture_repeats_small_sources(spark):
     counts = {r.source: r["count"] for r in drawn.groupBy("source").count().collect()}
     assert counts["big"] == 640 and counts[None] == pytest.approx(25, abs=1) and 80 < counts["small"] < 200
     assert drawn.where("mix_position < 0 or mix_position > 1").count() == 0
-    half = mixing.mix_sources(docs, mixing.MixtureTarget(repeats=1.0), budget=3650)
+    half = mixing.mix_sources(docs, mixing.MixtureTarget(repeats=1.0), budget=2555)
     assert {r.source: r["count"] for r in half.groupBy("source").count().collect()} == {"big": 320, "small": 40, None: 5}
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
