@@ -23,6 +23,7 @@ from .plans import rebuild
 from .plans.build import WarehouseBuild
 from .session import checkpoint_root, fresh_workspace
 from .settings import DEFAULT_PARAMS, WarehouseParams
+from .sinks.customer_buckets import CustomerBuckets
 from .sinks.fact_index import IndexedFact, search_costs
 from .sinks.partitions import PartitionedTables
 from .sinks.store import AUDIT, BUILT, DIMENSIONS, REPORTING, WarehouseStore, column_defaults
@@ -238,14 +239,14 @@ def impute_group_median(spark: SparkSession, root: str) -> DataFrame:
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """One valid, typed row per order id; stored, with the lines that each rule removed or changed."""
     wb = warehouse(spark, root)
-    counts = orders.order_audit_counts(wb.raw.order_rows, wb.evaluated_orders)
+    counts = orders.order_audit_counts(wb.raw.order_rows, wb.rule_counts("evaluated_orders"))
     return _keep(spark, BUILT, "clean_orders", wb.clean_orders, counts)
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     """One cleaned row per kept customer account; stored, with the accounts that each rule removed or changed."""
     wb = warehouse(spark, root)
-    counts = customers.customer_audit_counts(wb.raw.shoppers, wb.clean_customers)
+    counts = customers.customer_audit_counts(wb.raw.shoppers, wb.rule_counts("clean_customers"))
     return _keep(spark, BUILT, "clean_customers", wb.clean_customers, counts)
 
 
@@ -263,7 +264,7 @@ def link_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
     """One current, cleaned record per product; stored, with counts of inactive products and filled prices."""
     wb = warehouse(spark, root)
-    return _keep(spark, BUILT, "clean_products", wb.clean_products, products.product_audit_counts(wb.products_with_flags))
+    return _keep(spark, BUILT, "clean_products", wb.clean_products, products.product_audit_counts(wb.rule_counts("products_with_flags")))
 
 
 # ------------------------------------------------------------------ conform and lookups
@@ -364,6 +365,15 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     return reports.star_join(wb.fact_sales, wb.dim_date, wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_status)
 
 
+def star_join_in_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """The star join over sales and customers stored in matching buckets, which moves no sale to its customer."""
+    wb = warehouse(spark, root)
+    database = f"bucketed_{uuid.uuid4().hex[:12]}"
+    stored = CustomerBuckets(PartitionedTables(spark, database, f"{fresh_workspace(spark, 'buckets')}/tables"))
+    stored.store(wb.fact_sales, wb.dim_customer)
+    return reports.star_of_customers(stored.sales(["segment"]), wb.dim_date, wb.dim_product, wb.dim_region, wb.dim_status)
+
+
 # ------------------------------------------------------------------ dimensions and fact
 
 
@@ -419,7 +429,7 @@ def add_unknown_member(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact; stored, with the orders dropped and the keys not found."""
     wb = warehouse(spark, root)
-    return _keep(spark, BUILT, "fact_sales", wb.fact_sales, fact.fact_audit_counts(wb.annotated_sales))
+    return _keep(spark, BUILT, "fact_sales", fact.build_fact_sales(wb.annotated_sales), fact.fact_audit_counts(wb.rule_counts("annotated_sales")))
 
 
 def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -698,7 +708,7 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse, then recompute and overwrite the three stored reports."""
     store, work = _store(spark, "refresh-reports")
     store.declare()
-    wb = rebuild.staged_dimensions(rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS, work), work)
+    wb = rebuild.staged_dimensions(rebuild.staged_build(RawTables(spark, root), DEFAULT_PARAMS), work)
     wb = rebuild.load_dimensions(wb, store)
     rebuild.load_fact(wb, store, work)
     stored = rebuild.refresh_reports(wb, store)

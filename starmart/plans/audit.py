@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store_once
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED
 from .build import WarehouseBuild
 from .customers import customer_audit_counts
@@ -20,10 +21,10 @@ UNKNOWN_PRODUCT = "unknown_product"
 def cleaning_audit(wb: WarehouseBuild) -> DataFrame:
     """Per dataset and rule, rows removed or changed, counted at the rule's point."""
     parts = [
-        order_audit_counts(wb.raw.order_rows, wb.evaluated_orders),
-        customer_audit_counts(wb.raw.shoppers, wb.clean_customers),
-        product_audit_counts(wb.products_with_flags),
-        fact_audit_counts(wb.annotated_sales),
+        order_audit_counts(wb.raw.order_rows, wb.rule_counts("evaluated_orders")),
+        customer_audit_counts(wb.raw.shoppers, wb.rule_counts("clean_customers")),
+        product_audit_counts(wb.rule_counts("products_with_flags")),
+        fact_audit_counts(wb.rule_counts("annotated_sales")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -35,11 +36,12 @@ def quarantine(wb: WarehouseBuild) -> DataFrame:
     """Each distinct raw line that yields no sale, with the first rule it failed.
 
     Superseded lines are found by joining each line to its order's greatest
-    line_no (a map-side combined aggregate), not by a window, so an order id
-    with many lines does not land whole in one task.
+    line_no.  These are stored first, for the orders with several lines alone:
+    Spark can then split the lines of an order id that has very many.
     """
     lines = wb.raw.order_rows.select("line_no", "order_id").dropDuplicates(["line_no"])
-    latest = lines.groupBy("order_id").agg(F.max("line_no").alias("_last"))
+    latest = lines.groupBy("order_id").agg(F.max("line_no").alias("_last"), F.min("line_no").alias("_first"))
+    latest = store_once(latest.where("_first < _last").drop("_first"), "corrected-orders")
     superseded = (
         lines.join(latest, "order_id")
         .where(F.col("line_no") < F.col("_last"))

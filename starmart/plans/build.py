@@ -14,12 +14,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import store_once
+from ..session import store_counted, store_once
 from ..settings import DEFAULT_PARAMS, WarehouseParams
 from ..sources.tables import RawTables
 from . import conform, customers, dimensions, fact, orders, products, reports, segments
 
 
+# Tables of which the build counts what the cleaning rules did to their rows.
+RULE_COUNTS = {
+    "evaluated_orders": orders.order_rule_counts,
+    "clean_customers": customers.customer_rule_counts,
+    "products_with_flags": products.product_rule_counts,
+    "annotated_sales": fact.fact_rule_counts,
+}
+
+
 class WarehouseBuild:
     """Derived tables of one build over a set of raw inputs."""
 
@@ -35,6 +44,7 @@ class WarehouseBuild:
         self.params = params
         self.materialize = materialize
         self._overrides = dict(overrides or {})
+        self._counted: dict[str, DataFrame] = {}
 
     def _get(self, name: str, make, shared: bool = True):
         """An override if given; else the derived table, stored once when shared and materializing."""
@@ -42,12 +52,32 @@ class WarehouseBuild:
             return self._overrides[name]
         df = make()
         if self.materialize and shared:
-            df = store_once(df, name)
+            df = self._stored(name, df)
+        return df
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in RULE_COUNTS:
+            return store_once(df, name)
+        df, self._counted[name] = store_counted(df, name, RULE_COUNTS[name]())
         return df
 
+    def rule_counts(self, name: str) -> DataFrame:
+        """One row of what the cleaning rules did to table ``name``; taken while it was written, if this build stored it."""
+        df = getattr(self, name)
+        return self._counted[name] if name in self._counted else df.agg(*RULE_COUNTS[name]())
+
+    def with_stored(self, *names: str) -> "WarehouseBuild":
+        """The build with each named table computed once, counted, and read back from its stored copy."""
+        stored = self.with_tables()
+        for name in names:
+            stored._overrides[name] = stored._stored(name, getattr(self, name))
+        return stored
+
     def with_tables(self, **tables: DataFrame) -> "WarehouseBuild":
         """A build that uses the given (for example stored) tables instead of deriving them."""
-        return WarehouseBuild(self.raw, self.params, {**self._overrides, **tables}, self.materialize)
+        build = WarehouseBuild(self.raw, self.params, {**self._overrides, **tables}, self.materialize)
+        build._counted = {name: row for name, row in self._counted.items() if name not in tables and name in self._overrides}
+        return build
 
     # ---------------------------------------------------------- conform
     @cached_property

@@ -161,18 +161,23 @@ def linked_accounts(shoppers: DataFrame) -> DataFrame:
     return people.join(sizes, "person_id").select("customer_id", "person_id", "account_count")
 
 
-def customer_audit_counts(shoppers: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows removed or changed by each customer rule, as (dataset, rule, row_count).
-
-    ``cleaned`` is the output of :func:`clean_customers` over ``shoppers``.
-    """
-    rows_in = shoppers.select(F.count(F.lit(1))).scalar()
-    counts = cleaned.agg(
+def customer_rule_counts() -> list[Column]:
+    """What each customer rule did, as aggregates over the rows of :func:`clean_customers`."""
+    return [
         F.count(F.lit(1)).alias("rows_out"),
         F.count_if(F.col("gender") == UNKNOWN_LABEL).alias("genders_unknown"),
         F.count_if(F.col("age").isNull()).alias("ages_invalid"),
         F.count_if(F.col("email").isNull()).alias("emails_invalid"),
-    ).withColumn("rows_in", rows_in)
+    ]
+
+
+def customer_audit_counts(shoppers: DataFrame, counted: DataFrame) -> DataFrame:
+    """Rows removed or changed by each customer rule, as (dataset, rule, row_count).
+
+    ``counted`` is the one row of :func:`customer_rule_counts` over the customers cleaned from ``shoppers``.
+    """
+    rows_in = shoppers.select(F.count(F.lit(1))).scalar()
+    counts = counted.withColumn("rows_in", rows_in)
     rules = [
         ("rows_in", F.col("rows_in")),
         ("duplicates_removed", F.col("rows_in") - F.col("rows_out")),

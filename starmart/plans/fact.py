@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clamped_delay, date_key, lit_dec, recode
@@ -107,16 +107,20 @@ def build_fact_sales(annotated: DataFrame) -> DataFrame:
     return number_sales(fact_rows(annotated)).select(*FACT_COLUMNS)
 
 
-def fact_audit_counts(annotated: DataFrame) -> DataFrame:
-    """Rows outside the calendar, unknown products, customers and regions, and rows out."""
+def fact_rule_counts() -> list[Column]:
+    """Rows outside the calendar, unknown products, customers and regions, and rows out, over :func:`annotated_sales`."""
     in_cal = F.col("in_calendar")
     kept = in_cal & F.col("known_product")
-    counts = annotated.agg(
+    return [
         F.count_if(~in_cal).alias("outside_calendar"),
         F.count_if(in_cal & ~F.col("known_product")).alias("unknown_products"),
         F.count_if(kept & ~F.col("known_customer")).alias("unknown_customers"),
         F.count_if(kept & ~F.col("known_region")).alias("unknown_regions"),
         F.count_if(kept).alias("rows_out"),
-    )
+    ]
+
+
+def fact_audit_counts(counted: DataFrame) -> DataFrame:
+    """The one row of :func:`fact_rule_counts` as (dataset, rule, row_count)."""
     rules = [(n, F.col(n)) for n in ("outside_calendar", "unknown_products", "unknown_customers", "unknown_regions", "rows_out")]
-    return unpivot_counts(counts, "fact", rules)
+    return unpivot_counts(counted, "fact", rules)

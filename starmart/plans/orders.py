@@ -142,20 +142,12 @@ def clean_orders(order_rows: DataFrame, city_lookup: DataFrame, params: Warehous
     return cleaned_columns(evaluated.where(F.col("reject").isNull()))
 
 
-def order_audit_counts(order_rows: DataFrame, evaluated: DataFrame) -> DataFrame:
-    """Rows removed or changed by each order rule, as (dataset, rule, row_count).
-
-    ``evaluated`` holds the deduplicated lines with their rule results
-    (:func:`evaluate_lines`).  Each count is taken at its rule's point in the
-    sequence; all of them come from one aggregation over the deduplicated
-    lines plus one count of the input.
-    """
-    rows_in = order_rows.select(F.count(F.lit(1))).scalar()
-    ev = evaluated
+def order_rule_counts() -> list[Column]:
+    """What each order rule did, as aggregates over the lines of :func:`evaluate_lines`."""
     dated = F.col("c_order_date").isNotNull()
     qty_ok = dated & F.col("c_quantity").isNotNull()
     valid = F.col("reject").isNull()
-    per_rule = ev.agg(
+    return [
         F.count(F.lit(1)).alias("distinct_ids"),
         F.count_if(~dated).alias("undated_removed"),
         F.count_if(dated & (F.col("c_delivery_city") == UNKNOWN_CITY)).alias("cities_unmapped"),
@@ -164,8 +156,17 @@ def order_audit_counts(order_rows: DataFrame, evaluated: DataFrame) -> DataFrame
         F.count_if(qty_ok & F.col("c_unit_price").isNull()).alias("price_removed"),
         F.count_if(valid & (F.col("courier_id").isNull() | (F.col("courier_id") == ""))).alias("couriers_filled"),
         F.count_if(valid).alias("rows_out"),
-    )
-    both = per_rule.withColumn("rows_in", rows_in)
+    ]
+
+
+def order_audit_counts(order_rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Rows removed or changed by each order rule, as (dataset, rule, row_count).
+
+    ``counted`` is the one row of :func:`order_rule_counts` over the
+    deduplicated lines.  Each count is taken at its rule's point in the sequence.
+    """
+    rows_in = order_rows.select(F.count(F.lit(1))).scalar()
+    both = counted.withColumn("rows_in", rows_in)
     rules = [
         ("rows_in", F.col("rows_in")),
         ("duplicates_removed", F.col("rows_in") - F.col("distinct_ids")),

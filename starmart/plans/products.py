@@ -97,16 +97,20 @@ CLEAN_PRODUCT_COLUMNS = [
 ]
 
 
-def product_audit_counts(cleaned_with_flags: DataFrame) -> DataFrame:
-    """Current records, inactive products, filled prices and rows out."""
-    counts = cleaned_with_flags.agg(
+def product_rule_counts() -> list[Column]:
+    """Current records, inactive products, filled prices and rows out, as aggregates over :func:`clean_products`."""
+    return [
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~F.col("is_active")).alias("inactive"),
         F.count_if(F.col("price_filled")).alias("prices_filled"),
         F.count(F.lit(1)).alias("rows_out"),
-    )
+    ]
+
+
+def product_audit_counts(counted: DataFrame) -> DataFrame:
+    """The one row of :func:`product_rule_counts` as (dataset, rule, row_count)."""
     rules = [(n, F.col(n)) for n in ("rows_in", "inactive", "prices_filled", "rows_out")]
-    return unpivot_counts(counts, "products", rules)
+    return unpivot_counts(counted, "products", rules)
 
 
 def versioned_records(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from .. import schemas
 from ..settings import WarehouseParams
 from ..sinks.store import AUDIT, DIMENSIONS, FACT, REPORTING, REPORTS, WarehouseStore, conform_to
 from ..sources.tables import RawTables
-from . import audit, products, quality, reports
+from . import audit, quality, reports
 from .build import WarehouseBuild
 
 FACT_BLOOM_COLUMNS = ("product_key", "customer_key")
@@ -39,20 +39,9 @@ class RebuildResult:
     integrity: DataFrame
 
 
-def staged_build(raw: RawTables, params: WarehouseParams, work: str) -> WarehouseBuild:
-    """A build whose cleaned inputs are stored under ``work`` and read back."""
-    wb = WarehouseBuild(raw, params)
-    evaluated = stage(wb.evaluated_orders, f"{work}/evaluated_orders")
-    cust = stage(wb.clean_customers, f"{work}/clean_customers")
-    prods = stage(wb.products_with_flags, f"{work}/clean_products")
-    first = stage(wb.first_seen, f"{work}/first_seen")
-    return wb.with_tables(
-        evaluated_orders=evaluated,
-        clean_customers=cust,
-        products_with_flags=prods,
-        clean_products=prods.select(*products.CLEAN_PRODUCT_COLUMNS),
-        first_seen=first,
-    )
+def staged_build(raw: RawTables, params: WarehouseParams) -> WarehouseBuild:
+    """A build whose cleaned inputs are stored, counted and read back."""
+    return WarehouseBuild(raw, params).with_stored("evaluated_orders", "clean_customers", "products_with_flags", "first_seen")
 
 
 def staged_dimensions(wb: WarehouseBuild, work: str) -> WarehouseBuild:
@@ -128,12 +117,12 @@ def object_counts(store: WarehouseStore, names) -> DataFrame:
 def full_rebuild(raw: RawTables, store: WarehouseStore, params: WarehouseParams, work: str) -> RebuildResult:
     """Clean, conform, model, load, refresh the reports, then audit what was stored."""
     store.declare()
-    wb = staged_dimensions(staged_build(raw, params, work), work)
+    wb = staged_dimensions(staged_build(raw, params), work)
     forbidden = quality.quarantine_dimension_rows(wb.dim_product, wb.dim_customer, wb.dim_region, wb.dim_courier)
     store.save(AUDIT, "forbidden_dimension_rows", forbidden)
     wb = load_dimensions(wb, store)
     # The fact, the cleaning counts and the quarantine all read the resolved orders.
-    wb = wb.with_tables(annotated_sales=stage(wb.annotated_sales, f"{work}/annotated_sales"))
+    wb = wb.with_stored("annotated_sales")
     load_fact(wb, store, work)
     sb = stored_build(wb, store)
     refresh_reports(sb, store)
@@ -159,7 +148,7 @@ def publish(raw: RawTables, store: WarehouseStore, params: WarehouseParams, run_
     published warehouse as it was.  Returns one row per object: its name, number of
     rows and whether this run became current.
     """
-    wb = staged_build(raw, params, f"{run_dir}/work")
+    wb = staged_build(raw, params)
     paths = {name: f"{run_dir}/warehouse/{name}" for name in (*DIMENSIONS, FACT)}
     built = wb.dimensions()
     stored = {name: stage(conform_to(built[name], schemas.WAREHOUSE_SCHEMAS[name]), paths[name]) for name in DIMENSIONS}

@@ -37,11 +37,18 @@ def star_join(
     dim_status: DataFrame,
 ) -> DataFrame:
     """Each sale with its date, product, customer, region and status attributes (inner joins)."""
+    segments = dim_customer.select("customer_key", "segment")
+    return star_of_customers(fact.join(segments, "customer_key"), dim_date, dim_product, dim_region, dim_status)
+
+
+def star_of_customers(
+    sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_region: DataFrame, dim_status: DataFrame
+) -> DataFrame:
+    """The star join of ``sales`` that have their customer's segment already."""
     return (
-        fact.select("sale_id", "date_key", "product_key", "customer_key", "region_key", "status_key", "gross_amount")
+        sales.select("sale_id", "date_key", "product_key", "region_key", "status_key", "segment", "gross_amount")
         .join(F.broadcast(dim_date.select("date_key", "year", "quarter", "month")), "date_key")
         .join(dim_product.select("product_key", "category", "brand"), "product_key")
-        .join(dim_customer.select("customer_key", "segment"), "customer_key")
         .join(dim_region.select("region_key", "admin_region", "geo_zone"), "region_key")
         .join(F.broadcast(dim_status.select("status_key", "status_code")), "status_key")
         .select(

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that every session running the warehouse should have.
 SESSION_CONF = {
@@ -67,6 +68,19 @@ def fresh_workspace(spark: SparkSession, label: str = "run") -> str:
     return path
 
 
+def store_counted(df: DataFrame, label: str, counts: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """The copy of ``df`` that ``store_once`` gives, and one row of ``counts`` over its rows.
+
+    The counts are taken while the rows are written, so the copy is not read for them,
+    unless it is empty: Spark may then drop the observation from the plan.
+    """
+    seen = Observation()
+    stored = store_once(df.observe(seen, *counts), label)
+    if stored.isEmpty():
+        return stored, stored.agg(*counts)
+    return stored, df.sparkSession.range(1).select(*(F.lit(n).cast("long").alias(name) for name, n in seen.get.items()))
+
+
 def store_once(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a fresh shared folder and return the stored copy.
 

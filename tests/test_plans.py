@@ -63,7 +63,7 @@ def test_order_audit_counts_follow_rule_order(spark):
             order_row("O4", 5, courier=""), order_row("O4", 5, courier="")]
     raw = spark.createDataFrame(rows, schemas.ORDER_ROWS)
     ev = orders.evaluate_lines(orders.dedup_keep_last(raw), lookup(spark), P)
-    got = {r.rule: r.row_count for r in orders.order_audit_counts(raw, ev).collect()}
+    got = {r.rule: r.row_count for r in orders.order_audit_counts(raw, ev.agg(*orders.order_rule_counts())).collect()}
     assert got["rows_in"] == 6 and got["duplicates_removed"] == 2
     assert got["undated_removed"] == 1 and got["quantity_removed"] == 1 and got["price_removed"] == 1
     assert got["couriers_filled"] == 1 and got["rows_out"] == 1

@@ -46,7 +46,7 @@ def test_a_sale_needs_a_day_and_a_product_and_falls_back_for_the_rest(spark):
         (4, 20240501, 7, 5, 3, None, 3, 2, 0),
         (5, 20240501, 7, 5, 3, 2, 5, 0, None),
     ]
-    counts = {r.rule: r.row_count for r in fact.fact_audit_counts(annotated).collect()}
+    counts = {r.rule: r.row_count for r in fact.fact_audit_counts(annotated.agg(*fact.fact_rule_counts())).collect()}
     assert counts == {"outside_calendar": 1, "unknown_products": 2, "unknown_customers": 2, "unknown_regions": 1, "rows_out": 5}
     # Without a region for unknown cities, the first one stands in.
     assert build(regions.where("region_key = 3"))[1].where("sale_id = 2").first().region_key == 1
