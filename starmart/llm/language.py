@@ -161,7 +161,11 @@ def learn_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Langua
     At most ``sample_texts`` whole texts per language are read, chosen by a hash of
     doc_id.  Counts are gathered per letter triple, of which there are ``TRIPLES``.
     """
-    ranked = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))).alias("n"))
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # The lowest hashes of a language of many texts are among this share of all hashes, so few rows reach the ranking.
+    share = known.groupBy("lang").agg((F.lit(2.0 * sample_texts) / F.count("*")).alias("share"))
+    low = known.join(F.broadcast(share), "lang").where(F.col("hash") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    ranked = low.select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy("hash")).alias("n"))
     chosen = ranked.where(F.col("n") <= sample_texts).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,10 @@
 Known forms are found by pattern.  Other long runs of letters and digits go
 through a battery of randomness tests for the encoding that their characters
 suggest: chi-squared uniformity over its alphabet, runs of character classes and
-serial correlation.  Each gives the chance that an ordinary string looks as
-random; combined, they are held against all runs of similar length in the whole
-table, so that few ordinary strings are reported however many there are.
+serial correlation, that is, which letters follow each other.  Each gives the
+chance that an ordinary string looks as random; combined, they are held against
+all runs of similar length in the whole table, so that few ordinary strings are
+reported however many there are.
 """
 
 from __future__ import annotations
@@ -43,9 +44,15 @@ ENCODINGS = {
 # Of the reported random strings at most this share should be ordinary.
 FALSE_DISCOVERIES = 0.01
 # In ordinary strings two characters are alike, and neighbours differ in class, so often.
-LIKE_CHARACTERS, CLASS_CHANGES = 0.07, 0.12
+LIKE_CHARACTERS, CLASS_CHANGES = 0.06, 0.12
+# The most frequent pairs of letters in English, French, German and Spanish, and the least share that they have in ordinary strings.
+FREQUENT_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur "
+    "et el la em ns qu ai ie ue us ei ge un au di sc os ad ta".split()
+)
+FREQUENT_SHARE = 0.4
 # Lengths are judged in classes that begin here; chances in tenths of a power of ten.
-LENGTH_CLASSES = (20, 28, 40, 64, 128)
+LENGTH_CLASSES = (14, 20, 28, 40, 64, 128)
 _FINEST = 400
 
 
@@ -73,32 +80,50 @@ def _binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(logs[0]) * sum(math.exp(x - logs[0]) for x in logs))
 
 
+def _uniform_chance(characters: str, size: int) -> float:
+    """Chi-squared uniformity over ``size`` characters: the chance that those of an ordinary string are spread as evenly.
+
+    The mean of the statistic for ordinary strings follows from how often their characters are alike.
+    """
+    n = len(characters)
+    statistic = size / n * sum(characters.count(c) ** 2 for c in set(characters)) - n
+    usual = size * (1 + (n - 1) * LIKE_CHARACTERS) - n
+    spread = size * math.sqrt(2 * LIKE_CHARACTERS * (n - 1) / n)
+    return 0.5 * math.erfc((usual - statistic) / spread / math.sqrt(2))
+
+
+def _runs_chance(run: str) -> float:
+    """The chance that an ordinary string changes as often between capitals, small letters and digits.
+
+    The first capital of a word belongs to its small letters.
+    """
+    classes = re.sub("[^A-Za-z0-9]", "", run)
+    for characters, kind in (("[A-Z](?=[a-z])|[a-z]", "a"), ("[A-Z]", "A"), ("[0-9]", "0")):
+        classes = re.sub(characters, kind, classes)
+    changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
+    return _binomial_tail(changes, len(classes) - 1, CLASS_CHANGES)
+
+
+def _serial_chance(small: str) -> float:
+    """The chance that letters of an ordinary string follow each other as rarely in frequent pairs."""
+    pairs = [a + b for a, b in zip(small, small[1:], strict=False) if a.isalpha() and b.isalpha()]
+    return _binomial_tail(sum(x not in FREQUENT_PAIRS for x in pairs), len(pairs), 1 - FREQUENT_SHARE)
+
+
 def randomness_chance(run: str) -> float:
     """The chance that an ordinary string of this length looks as random; 1 for strings in no encoding.
 
     A string of letters of one case, or of digits alone, counts as ordinary.
     """
-    classes = ["digit" if c.isdigit() else "lower" if c.islower() else "upper" for c in run if c.isalnum()]
-    if len(set(classes)) < 2:
+    if sum(re.search(c, run) is not None for c in ("[a-z]", "[A-Z]", "[0-9]")) < 2:
         return 1.0
     alphabet = next((a for a, pattern in ENCODINGS.values() if pattern.fullmatch(run)), None)
     if alphabet is None:
         return 1.0
-    values = np.array([alphabet.index(c) for c in run.rstrip("=")])
-    n = len(values)
-    # The chi-squared statistic of uniformity, whose mean for ordinary strings follows from how often their characters are alike.
-    counts = np.bincount(values, minlength=len(alphabet))
-    statistic = len(alphabet) / n * float((counts**2).sum()) - n
-    usual = len(alphabet) * (1 + (n - 1) * LIKE_CHARACTERS) - n
-    spread = len(alphabet) * math.sqrt(2 * LIKE_CHARACTERS * (n - 1) / n)
-    uniform = 0.5 * math.erfc((usual - statistic) / spread / math.sqrt(2))
-    changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    runs = _binomial_tail(changes, len(classes) - 1, CLASS_CHANGES)
-    centred = values - values.mean()
-    correlation = float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9))
-    serial = max(abs(correlation), 1 / n)
+    small = run.rstrip("=").lower()
+    chances = _uniform_chance(small, len(set(alphabet.lower()))), _runs_chance(run), _serial_chance(small)
     # Fisher's combination: chi-squared with six degrees of freedom.
-    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, runs, min(serial, 1.0)))
+    half = -sum(math.log(max(p, 1e-300)) for p in chances)
     return math.exp(-half) * (1 + half + half**2 / 2)
 
 

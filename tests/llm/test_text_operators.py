@@ -1,6 +1,8 @@
 """Operators on texts, held against plain versions over small made-up rows."""
 
+import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -185,6 +187,24 @@ def test_random_values_behind_equals_signs_are_found(spark):
     assert masked == {0: "export AWS_SECRET_ACCESS_KEY=[secret]", 1: "https://a.example/x?sig=[secret]&page=2", 2: "NAME=value"}
 
 
+def test_few_ordinary_identifiers_count_as_random(spark):
+    # Identifiers and keys made up for the test.
+    rng = random.Random(3)
+    words = "order customer shipping label report daily archive python config holiday garden maison voiture strasse zeitung ciudad ventana".split()
+    joined = ["-".join, "_".join, "/".join, "".join, lambda w: "".join(x.title() for x in w)]
+    names = [joined[i % 5]([*rng.choices(words, k=4), str(i)]) for i in range(4000)]
+    signs = string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(signs, k=32)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"see {t} here", "en", "a", None) for i, t in enumerate(names + keys)], DOCS)
+    found = [r.doc_id for r in secret_scan.find_secrets(docs).where("spans <> ''").collect()]
+    assert sum(i >= len(names) for i in found) >= 95
+    assert sum(i < len(names) for i in found) <= 0.01 * len(found)
+
+
+def test_secrets_of_an_empty_table(spark):
+    assert secret_scan.find_secrets(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_mixture_repeats_small_sources(spark):
     rows = [(i, "w " * 9, None, "big" if i < 640 else "small" if i < 720 else None, None) for i in range(730)]
     docs = spark.createDataFrame(rows, DOCS)
