@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import store_once
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
@@ -51,6 +53,22 @@ def dense_keys(
     return joined.withColumn(key_name, key).drop("_bk", "_ob", "_rn", "_off")
 
 
+def stored_dense_keys(df: DataFrame, key_name: str, order: Sequence[Column | str], bucket: Column, start: int = 1) -> DataFrame:
+    """``dense_keys`` of a costly ``df``, which is read once and stored numbered within its buckets.
+
+    Every read adds the sizes of earlier buckets, a small table, so the rows are not
+    stored again with their final keys.
+    """
+    inside = Window.partitionBy("_bk").orderBy(*[_c(x) for x in order])
+    numbered = store_once(df.withColumn("_bk", bucket).withColumn("_rn", F.row_number().over(inside)), "numbered")
+    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("_bk").agg(F.count("*").alias("_n"))
+    offsets = store_once(sizes.select(F.col("_bk").alias("_ob"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")), "offsets")
+    joined = numbered.join(F.broadcast(offsets), F.col("_bk").eqNullSafe(F.col("_ob")))
+    key = (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("long")
+    return joined.withColumn(key_name, key).drop("_bk", "_ob", "_rn", "_off")
+
+
 def position_bucket(position: Column | str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     """Contiguous, bounded bucket of a unique integer position."""
     return F.floor(_c(position) / F.lit(width))

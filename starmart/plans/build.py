@@ -28,6 +28,9 @@ RULE_COUNTS = {
     "annotated_sales": fact.fact_rule_counts,
 }
 
+# Stored tables that no other derived table changes.
+FROM_RAW = ("evaluated_orders", "clean_customers", "products_with_flags", "first_seen")
+
 
 class WarehouseBuild:
     """Derived tables of one build over a set of raw inputs."""
@@ -74,9 +77,14 @@ class WarehouseBuild:
         return stored
 
     def with_tables(self, **tables: DataFrame) -> "WarehouseBuild":
-        """A build that uses the given (for example stored) tables instead of deriving them."""
-        build = WarehouseBuild(self.raw, self.params, {**self._overrides, **tables}, self.materialize)
-        build._counted = {name: row for name, row in self._counted.items() if name not in tables and name in self._overrides}
+        """A build that uses the given (for example stored) tables instead of deriving them.
+
+        Tables that this build has stored and that come from raw tables alone are used again.
+        """
+        kept = {name: self.__dict__[name] for name in FROM_RAW if self.materialize and name in self.__dict__}
+        kept |= self._overrides
+        build = WarehouseBuild(self.raw, self.params, {**kept, **tables}, self.materialize)
+        build._counted = {name: row for name, row in self._counted.items() if name not in tables and name in kept}
         return build
 
     # ---------------------------------------------------------- conform
@@ -101,7 +109,7 @@ class WarehouseBuild:
     def evaluated_orders(self) -> DataFrame:
         return self._get(
             "evaluated_orders",
-            lambda: orders.evaluate_lines(self.deduplicated_orders, self.orders_city_lookup, self.params),
+            lambda: orders.evaluate_last_lines(self.raw.order_rows, self.orders_city_lookup, self.params),
         )
 
     @cached_property
@@ -196,19 +204,25 @@ class WarehouseBuild:
         }
 
     # ---------------------------------------------------------- fact
+    def _resolved_orders(self) -> DataFrame:
+        return fact.annotated_sales(
+            self.clean_orders, self.dim_date, self.dim_product, self.dim_customer,
+            self.dim_region, self.dim_courier, self.params,
+        )
+
     @cached_property
     def annotated_sales(self) -> DataFrame:
-        return self._get(
-            "annotated_sales",
-            lambda: fact.annotated_sales(
-                self.clean_orders, self.dim_date, self.dim_product, self.dim_customer,
-                self.dim_region, self.dim_courier, self.params,
-            ),
-        )
+        return self._get("annotated_sales", self._resolved_orders)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: fact.build_fact_sales(self.annotated_sales))
+        """The fact, which is stored while its sales are numbered; resolved orders are stored only if they are asked for before."""
+        stored = "annotated_sales" in {**self._overrides, **self.__dict__}
+        return self._get(
+            "fact_sales",
+            lambda: fact.build_fact_sales(self.annotated_sales if stored else self._resolved_orders()),
+            shared=False,
+        )
 
     # ---------------------------------------------------------- reports
     @cached_property

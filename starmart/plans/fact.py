@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clamped_delay, date_key, lit_dec, recode
-from ..operators.keys import dense_keys, position_bucket
+from ..operators.keys import position_bucket, stored_dense_keys
 from ..operators.lookup import stored_lookup
 from ..settings import UNKNOWN_CITY, WarehouseParams
 from .dimensions import STATUS_KEYS, UNKNOWN_STATUS_KEY
@@ -59,35 +59,53 @@ def annotated_sales(
     # The calendar holds one row per day of a parameter range, so its size is bounded.
     cal = F.broadcast(dim_date.select(F.col("date_key").alias("_cal_key")).distinct())
     o = o.join(cal, o["date_key"] == cal["_cal_key"], "left")
-    prod = stored_lookup(dim_product, "product_id", "product_key").withColumnRenamed("product_id", "_pid")
-    o = o.join(prod, o["product_id"] == prod["_pid"], "left")
-    cust = stored_lookup(dim_customer, "customer_id", "customer_key").withColumnRenamed("customer_id", "_cid")
-    o = o.join(cust, o["customer_id"] == cust["_cid"], "left")
     reg = stored_lookup(dim_region, "city", "region_key").withColumnRenamed("city", "_rcity")
     o = o.join(reg, o["delivery_city"] == reg["_rcity"], "left")
     cour = stored_lookup(dim_courier, "courier_id", "courier_key").withColumnRenamed("courier_id", "_kid")
     o = o.join(cour, o["courier_id"] == cour["_kid"], "left")
     fallback = region_fallback_key(dim_region)
-    return o.select(
+    # Products and customers may need a shuffle of all orders, so these carry short values by then.
+    o = o.select(
         "order_id",
         "line_no",
         "date_key",
+        "product_id",
+        "customer_id",
         F.col("_cal_key").isNotNull().alias("in_calendar"),
+        F.col("_rcity").isNotNull().alias("known_region"),
+        F.coalesce(F.col("region_key"), fallback).alias("region_key"),
+        "courier_key",
+        F.col("quantity").cast("int").alias("quantity"),
+        "net_amount",
+        "gross_amount",
+        clamped_delay("order_date", "delivery_date").alias("delay_days"),
+        status_key(F.col("status")).alias("status_key"),
+        *extra,
+    )
+    prod = stored_lookup(dim_product, "product_id", "product_key").withColumnRenamed("product_id", "_pid")
+    o = o.join(prod, o["product_id"] == prod["_pid"], "left")
+    cust = stored_lookup(dim_customer, "customer_id", "customer_key").withColumnRenamed("customer_id", "_cid")
+    o = o.join(cust, o["customer_id"] == cust["_cid"], "left")
+    return o.select(
+        "order_id",
+        "line_no",
+        "date_key",
+        "in_calendar",
         F.col("_pid").isNotNull().alias("known_product"),
         F.col("_cid").isNotNull().alias("known_customer"),
-        F.col("_rcity").isNotNull().alias("known_region"),
+        "known_region",
         "product_key",
         F.coalesce(F.col("customer_key"), F.lit(0).cast("long")).alias("customer_key"),
-        F.coalesce(F.col("region_key"), fallback).alias("region_key"),
+        "region_key",
         "courier_key",
-        F.col("quantity").cast("int").alias("quantity"),
+        "quantity",
         "net_amount",
         "gross_amount",
         lit_dec("0", 8, 2).alias("shipping_cost"),
-        clamped_delay("order_date", "delivery_date").alias("delay_days"),
+        "delay_days",
         lit_dec("0", 5, 2).alias("discount_pct"),
         F.lit(params.run_ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at"),
-        status_key(F.col("status")).alias("status_key"),
+        "status_key",
         *extra,
     )
 
@@ -99,7 +117,8 @@ def fact_rows(annotated: DataFrame) -> DataFrame:
 
 def number_sales(rows: DataFrame) -> DataFrame:
     """sale_id 1..n by ascending source line_no (unique per order, so buckets stay bounded)."""
-    keyed = dense_keys(rows, "sale_id", order=["line_no"], bucket=[position_bucket("line_no")])
+    rows = rows.select(*[c for c in FACT_COLUMNS if c != "sale_id"], "line_no")
+    keyed = stored_dense_keys(rows, "sale_id", order=["line_no"], bucket=position_bucket("line_no"))
     return keyed.select(*FACT_COLUMNS, "line_no")
 
 

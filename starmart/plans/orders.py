@@ -76,24 +76,46 @@ def gross_amount(net: Column, vat_rate) -> Column:
     return round_money(net * (lit_dec(1, 4, 0) + lit_dec(vat_rate, 6, 4)))
 
 
-def evaluate_lines(lines: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
-    """Apply every per-line rule to raw order lines and name the first failure.
+def read_values(lines: DataFrame) -> DataFrame:
+    """Raw order lines with their dates, numbers and status read (``c_*``) in place of the texts.
 
-    Adds the cleaned columns (``c_*``) and ``reject`` (null for a valid line).
-    City and status are computed for every line so audits can count them.
+    A line is about half as large afterwards, so read the values before lines are
+    shuffled.
     """
-    q = positive_decimal("quantity")
-    p = positive_decimal("unit_price")
-    df = lines.select(
-        "*",
+    return lines.select(
+        "order_id",
+        "line_no",
+        "customer_id",
+        "product_id",
+        "payment_mode",
+        "delivery_city",
+        "courier_id",
         parse_mixed_date("order_date").alias("c_order_date"),
         parse_mixed_date("delivery_date").alias("c_delivery_date"),
         normalize_status("status").alias("c_status"),
-        q.alias("c_quantity"),
-        p.alias("c_unit_price"),
-        fill_missing_courier("courier_id").alias("c_courier_id"),
+        positive_decimal("quantity").alias("c_quantity"),
+        positive_decimal("unit_price").alias("c_unit_price"),
     )
-    df = harmonize_city(df, "delivery_city", city_lookup, out="c_delivery_city")
+
+
+def evaluate_lines(lines: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
+    """Apply every per-line rule to raw order lines and name the first failure.
+
+    Gives the cleaned columns (``c_*``) and ``reject`` (null for a valid line).
+    City and status are computed for every line so audits can count them.
+    """
+    return apply_rules(read_values(lines), city_lookup, params)
+
+
+def evaluate_last_lines(order_rows: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
+    """:func:`evaluate_lines` of the last line of each order id."""
+    return apply_rules(dedup_keep_last(read_values(order_rows)), city_lookup, params)
+
+
+def apply_rules(values: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
+    """The rules of :func:`evaluate_lines` on lines whose values are read."""
+    df = values.withColumn("c_courier_id", fill_missing_courier("courier_id"))
+    df = harmonize_city(df, "delivery_city", city_lookup, out="c_delivery_city").drop("delivery_city")
     net = net_amount(F.col("c_quantity"), F.col("c_unit_price"))
     reject = (
         F.when(F.col("c_order_date").isNull(), F.lit(UNDATED))
@@ -138,7 +160,7 @@ def dedup_keep_last(order_rows: DataFrame) -> DataFrame:
 
 def clean_orders(order_rows: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
     """One valid, typed row per order id, following the rule order above."""
-    evaluated = evaluate_lines(dedup_keep_last(order_rows), city_lookup, params)
+    evaluated = evaluate_last_lines(order_rows, city_lookup, params)
     return cleaned_columns(evaluated.where(F.col("reject").isNull()))
 
 
