@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import store_once
+from .store import ddl_columns
 
 
 class PartitionedTables:
@@ -22,6 +24,7 @@ class PartitionedTables:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
+        self.location = location
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
     def name(self, table: str) -> str:
@@ -49,6 +52,35 @@ class PartitionedTables:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{part}` = {value!r})")
         self.spark.catalog.refreshTable(name)
 
+    def parts(self, table: str) -> list[int]:
+        """The numbers of a table's parts, see ``add_part``."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return []
+        return sorted(int(r[0].partition("=")[2]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect())
+
+    def add_part(self, table: str, rows: DataFrame, part: str) -> int:
+        """Store ``rows`` as the next numbered partition of a table and return its number.
+
+        The rows may be read from the table itself.  They are written once, and readers
+        see all of them or, after a stop, none.
+        """
+        name, number = self.name(table), max(self.parts(table), default=0) + 1
+        folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(rows.schema, {})}, `{part}` int) "
+            f"USING parquet PARTITIONED BY (`{part}`) LOCATION '{folder}/table'"
+        )
+        self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{part}` = {number}) LOCATION '{folder}/rows'")
+        self.spark.catalog.refreshTable(name)
+        return number
+
+    def drop_parts(self, table: str, part: str, numbers: Iterable[int]) -> None:
+        """Take partitions made by ``add_part`` out of their table; their files stay for readers that began before."""
+        for number in numbers:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{part}` = {number})")
+        self.spark.catalog.refreshTable(self.name(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table; they must not be read from the table itself."""
         name = self.name(table)

@@ -13,6 +13,7 @@ calendar and its product is in the product dimension.  Sales keep their
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from ..plans import dimensions, fact
 from ..plans.build import WarehouseBuild
 from ..session import store_once
 from ..sinks.partitions import PartitionedTables, stored_by
-from .incremental import BUCKET, CleanedOrdersStore, ComparedBatch, valid
+from .incremental import CleanedOrdersStore, latest_decisions, valid
 from .report_batches import FactChange, StoredReports
 
 SALES = "sales_by_month"
@@ -32,12 +33,14 @@ PERIOD = "period"
 STORED_COLUMNS = [*fact.FACT_COLUMNS, "line_no", PERIOD]
 
 
-def changed_orders(incoming: DataFrame, current: DataFrame) -> DataFrame:
+def changed_orders(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
     """Decisions that a batch brings in (``added``) and those that they replace (not ``added``).
 
     Both tables hold one decision per order id.  An incoming line that is not newer
     than the stored one changes nothing.
     """
+    if current is None:
+        return incoming.withColumn("added", F.lit(True))
     stored = current.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_stored_line"))
     newer = F.col("_stored_line").isNull() | (F.col("line_no") > F.col("_stored_line"))
     winners = incoming.join(stored, F.col("order_id") == F.col("_oid"), "left").where(newer)
@@ -86,6 +89,11 @@ class MonthlySales:
         self.orders = CleanedOrdersStore(tables, build.orders_city_lookup, build.params)
         self.reports = StoredReports(tables, build)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Customer ids and keys alone: the other attributes would take all orders to build."""
+        return store_once(dimensions.customer_keys(self.build.clean_customers).select("customer_id", "customer_key"), "customer-keys")
+
     def _table(self, name: str) -> DataFrame:
         rows = self.tables.read(name)
         if rows is None:
@@ -102,7 +110,7 @@ class MonthlySales:
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
         """Apply a batch of raw order lines; one that was applied before changes nothing."""
-        batch = self.orders.compare(lines)
+        batch = store_once(self.orders.decide(lines), "incoming-orders")
         known = self.tables.read(COURIERS)
         known = None if known is None else store_once(known, "known-couriers")
         couriers = store_once(self._all_couriers(batch, known), "couriers")
@@ -127,21 +135,20 @@ class MonthlySales:
         )
         return AppliedBatch(months, reports)
 
-    def _all_couriers(self, batch: ComparedBatch, known: DataFrame | None) -> DataFrame:
+    def _all_couriers(self, batch: DataFrame, known: DataFrame | None) -> DataFrame:
         """Couriers of all cleaned orders as they are once the batch is kept."""
-        decisions, merged = self.orders.decisions(), batch.merged
-        if decisions is not None:
-            merged = decisions.where(~F.col(BUCKET).isin(batch.buckets)).unionByName(merged)
+        decisions = self.orders.decisions()
+        merged = batch if decisions is None else latest_decisions(decisions.unionByName(batch))
         return keep_courier_keys(dimensions.dim_courier(valid(merged)), known)
 
-    def _changed_sales(self, batch: ComparedBatch, couriers: DataFrame, known: DataFrame | None) -> DataFrame:
+    def _changed_sales(self, batch: DataFrame, couriers: DataFrame, known: DataFrame | None) -> DataFrame:
         """Sales that come in (``added``) or go, stored once; those that go may be of couriers that have no others."""
         b = self.build
         if known is not None:
             couriers = couriers.unionByName(known.join(couriers, "courier_id", "left_anti").select(couriers.columns))
-        orders = valid(changed_orders(batch.incoming, batch.current))
+        orders = valid(changed_orders(batch, self.orders.decisions()))
         annotated = fact.annotated_sales(
-            orders, b.dim_date, b.dim_product, b.dim_customer, b.dim_region, couriers, b.params, extra=["added"]
+            orders, b.dim_date, b.dim_product, self.customers, b.dim_region, couriers, b.params, extra=["added"]
         )
         rows = fact.fact_rows(annotated).withColumn(PERIOD, F.expr("cast(date_key div 100 as int)"))
         return store_once(rows, "changed-sales")

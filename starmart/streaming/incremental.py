@@ -9,85 +9,80 @@ changes nothing, and applying the same batch twice gives the same table.
 The cleaned orders table is the set of valid decisions; it equals
 ``clean_orders`` over all lines merged so far.
 
-The decisions are stored in buckets of order ids, each a partition of a catalog
-table.  A merge replaces only the buckets that the batch touches.  One that
-stops half-way is completed by merging the same batch again.
+A merge writes only the decisions of its batch, as a new part of the table, so it
+costs the same however large the table is.  Readers take the latest decision of each
+order over all parts.  Once the later parts outweigh the first, all are folded into
+one, which replaces and deletes the superseded rows for good.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedup import keep_greatest
-from ..plans.orders import cleaned_columns, dedup_keep_last, evaluate_lines
-from ..session import store_once
-from ..sinks.partitions import PartitionedTables, stored_by
+from ..plans.orders import cleaned_columns, evaluate_last_lines
 from ..settings import WarehouseParams
+from ..sinks.partitions import PartitionedTables
 
 DECISIONS = "order_decisions"
-BUCKET = "order_bucket"
-# Stored buckets depend on this number: a store keeps the one it was made with.
-ORDER_BUCKETS = 64
+PART = "part"
+# Parts are folded when the later ones have this many times the rows of the first.  Folds
+# then get rarer as the table grows, and rewrite each row about once in all.
+FOLD_AT = 3
 
 
 def order_decisions(lines: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
     """One row per order id of ``lines``: its latest line's cleaned values and reject reason."""
-    ev = evaluate_lines(dedup_keep_last(lines), city_lookup, params)
-    return cleaned_columns(ev, keep_reject=True)
+    return cleaned_columns(evaluate_last_lines(lines, city_lookup, params), keep_reject=True)
 
 
-def merge_decisions(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per order id, the decision with the greater line_no (equal line_no: the same line)."""
-    return keep_greatest(current.unionByName(incoming), ["order_id"], ["line_no", "reject"])
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Per order id, the decision with the greatest line_no (equal line_no: the same line)."""
+    return keep_greatest(decisions, ["order_id"], ["line_no", "reject"])
 
 
 def valid(decisions: DataFrame) -> DataFrame:
     """The cleaned orders among decisions."""
-    return decisions.where(F.col("reject").isNull()).drop("reject", BUCKET)
-
-
-class ComparedBatch(NamedTuple):
-    """A batch's decisions, the stored ones of the buckets that it touches, and these buckets merged."""
-
-    incoming: DataFrame
-    current: DataFrame
-    merged: DataFrame
-    buckets: list[int]
+    return decisions.where(F.col("reject").isNull()).drop("reject")
 
 
 class CleanedOrdersStore:
-    """Decisions of cleaned orders in a table of ``tables``, in buckets of order ids."""
+    """Decisions of cleaned orders in a table of ``tables``, in parts that each hold an order id once."""
 
     def __init__(self, tables: PartitionedTables, city_lookup: DataFrame, params: WarehouseParams):
         self.tables = tables
         self.city_lookup = city_lookup
         self.params = params
 
+    def decide(self, lines: DataFrame) -> DataFrame:
+        """The decisions of a batch of raw order lines."""
+        return order_decisions(lines, self.city_lookup, self.params)
+
     def decisions(self) -> DataFrame | None:
-        """Every stored decision, None before the first merge."""
-        return self.tables.read(DECISIONS)
-
-    def compare(self, lines: DataFrame) -> ComparedBatch:
-        """Decide ``lines`` and merge them with the stored buckets they touch, changing nothing yet."""
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
-        decided = order_decisions(lines, self.city_lookup, self.params).withColumn(BUCKET, bucket)
-        incoming = store_once(decided, "incoming-orders")
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        stored = self.decisions()
-        current = incoming.limit(0) if stored is None else stored.where(F.col(BUCKET).isin(touched))
-        merged = stored_by(merge_decisions(current, incoming), BUCKET, "merged-orders")
-        return ComparedBatch(incoming, current, merged, touched)
-
-    def keep(self, batch: ComparedBatch) -> None:
-        """Make the merged buckets the stored ones."""
-        self.tables.replace(DECISIONS, batch.merged, BUCKET, batch.buckets)
+        """The latest decision of every order, None before the first merge."""
+        rows = self.tables.read(DECISIONS)
+        if rows is None:
+            return None
+        return rows.drop(PART) if len(self.tables.parts(DECISIONS)) == 1 else latest_decisions(rows.drop(PART))
+
+    def keep(self, decided: DataFrame) -> None:
+        """Add the decisions of a batch; adding them again changes nothing."""
+        self.tables.add_part(DECISIONS, decided, PART)
+        sizes = [r[1] for r in self.tables.read(DECISIONS).groupBy(PART).count().orderBy(PART).collect()]
+        if sum(sizes[1:]) > FOLD_AT * sizes[0]:
+            self.fold()
+
+    def fold(self) -> None:
+        """Replace all parts by one with the latest decision of each order."""
+        parts = self.tables.parts(DECISIONS)
+        if len(parts) > 1:
+            self.tables.add_part(DECISIONS, self.decisions(), PART)
+            self.tables.drop_parts(DECISIONS, PART, parts)
 
     def merge(self, lines: DataFrame) -> None:
         """Merge raw order lines; merging the same lines again changes nothing."""
-        self.keep(self.compare(lines))
+        self.keep(self.decide(lines))
 
     def cleaned(self) -> DataFrame:
         """The cleaned orders table: valid decisions only."""
