@@ -21,16 +21,18 @@ def run_order_stream(
     landing: str,
     store: CleanedOrdersStore,
     checkpoint: str,
-    files_per_batch: int = 4,
+    batch_bytes: int = 1 << 30,
 ) -> None:
     """Process every file available under ``landing`` now, then stop.
 
     Rerunning with the same ``checkpoint`` resumes after the last committed
-    batch and reads only files that landed since.
+    batch and reads only files that landed since.  A batch holds files of about
+    ``batch_bytes``, and one file at least, so that a backlog of many small files
+    does not take many batches.
     """
     lines = (
         spark.readStream.schema(schemas.ORDER_ROWS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 
