@@ -109,7 +109,7 @@ def evaluate_lines(lines: DataFrame, city_lookup: DataFrame, params: WarehousePa
 
 def evaluate_last_lines(order_rows: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:
     """:func:`evaluate_lines` of the last line of each order id."""
-    return apply_rules(dedup_keep_last(read_values(order_rows)), city_lookup, params)
+    return apply_rules(keep_last_in_file_order(order_rows, "order_id", "line_no", read_values), city_lookup, params)
 
 
 def apply_rules(values: DataFrame, city_lookup: DataFrame, params: WarehouseParams) -> DataFrame:

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starmart.operators import dense_keys, exact_median, in_any_range, keep_greatest, lookup_key, modal_value, position_bucket
+from starmart.operators.dedup import keep_last_in_file_order, split_repeated
 
 
 def test_keep_greatest_uses_total_order_and_keeps_columns(spark):
@@ -69,3 +70,14 @@ def test_overlapping_ranges_flag_once(spark):
     out = in_any_range(days, "d", ranges, "hit")
     got = sorted((r.d.day, r.hit) for r in out.collect())
     assert got == [(1, False), (2, True), (3, True), (4, True), (5, True), (6, False), (7, False)]
+
+
+def test_rows_with_a_key_of_their_own_are_set_apart(spark):
+    rows = [(f"k{i}", i) for i in range(1000)] + [("k5", 2000), ("k7", 7), (None, 1), (None, None)]
+    df = spark.createDataFrame(rows, "k string, pos long").repartition(3)
+    single, repeated = split_repeated(df, "k")
+    assert sorted(map(str, single.unionByName(repeated).collect())) == sorted(map(str, df.collect()))
+    keys = [r.k for r in repeated.collect()]
+    assert [keys.count(k) for k in ("k5", "k7", None)] == [2, 2, 2] and len(keys) < 200
+    last = {r.k: r.pos for r in keep_last_in_file_order(df, "k", "pos").collect()}
+    assert last == {f"k{i}": i for i in range(1000)} | {"k5": 2000, None: 1}
