@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import lit_dec
 from ..settings import (
@@ -328,24 +329,24 @@ def quarantine_dimension_rows(
 
 
 def describe_columns(table: str, df: DataFrame, defaults: Iterable[str]) -> DataFrame:
-    """Position, type, default, nulls and exact distinct values of each column of a table."""
-    fields = df.schema.fields
-    measured = df.agg(*[
-        F.struct(F.count_if(F.col(f.name).isNull()).alias("nulls"), F.count_distinct(f.name).alias("values")).alias(f.name)
-        for f in fields
-    ])
-    rows = F.array(*[
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i).alias("position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(f.name in defaults).alias("has_default"),
-            F.col(f.name)["nulls"].alias("null_count"),
-            F.col(f.name)["values"].alias("distinct_count"),
+    """Position, type, default, nulls and exact distinct values of each column of a table.
+
+    Each column is read and grouped by itself, so a task holds the values of one column only.
+    """
+    def described(position: int, field: T.StructField) -> DataFrame:
+        values = df.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("n"))
+        nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        return values.agg(nulls.alias("null_count"), F.count("value").alias("distinct_count")).select(
+            F.lit(table).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.name in defaults).alias("has_default"),
+            "null_count",
+            "distinct_count",
         )
-        for i, f in enumerate(fields, start=1)
-    ])
-    return measured.select(F.lit(table).alias("table_name"), F.inline(rows))
+
+    return _union(described(i, f) for i, f in enumerate(df.schema.fields, start=1))
 
 
 def data_dictionary(tables: dict[str, DataFrame], defaults: Iterable[str]) -> DataFrame:
