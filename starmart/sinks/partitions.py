@@ -52,21 +52,49 @@ class PartitionedTables:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{part}` = {value!r})")
         self.spark.catalog.refreshTable(name)
 
+    def rewrite(self, table: str, rows: DataFrame, part: str, values: Iterable[int]) -> None:
+        """``replace`` for a table partitioned by numbers, whose ``rows`` may be read from the table itself.
+
+        They are written once, those of a partition together, and the partitions then
+        move to the new files.  The old files stay for readers that began before.
+        """
+        name, folder = self.name(table), f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        placed = rows.hint("rebalance", F.col(part))
+        placed.write.option("compression", "zstd").partitionBy(part).parquet(f"{folder}/rows")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(rows.drop(part).schema, {})}, `{part}` int) "
+            f"USING parquet PARTITIONED BY (`{part}`) LOCATION '{folder}/table'"
+        )
+        written = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(part).distinct()
+        new, known = {r[0] for r in written.collect()}, set(self.parts(table))
+        for value in new & known:
+            self.spark.sql(f"ALTER TABLE {name} PARTITION (`{part}` = {value}) SET LOCATION '{folder}/rows/{part}={value}'")
+        if new - known:
+            added = " ".join(f"PARTITION (`{part}` = {value}) LOCATION '{folder}/rows/{part}={value}'" for value in new - known)
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        self.drop_parts(table, part, set(values) & known - new)
+
     def parts(self, table: str) -> list[int]:
         """The numbers of a table's parts, see ``add_part``."""
         if not self.spark.catalog.tableExists(self.name(table)):
             return []
         return sorted(int(r[0].partition("=")[2]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect())
 
-    def add_part(self, table: str, rows: DataFrame, part: str) -> int:
+    def stage(self, table: str, rows: DataFrame) -> tuple[DataFrame, str]:
+        """``rows`` stored in a new folder, and this folder, which ``add_part`` can make part of the table."""
+        folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
+        return self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), folder
+
+    def add_part(self, table: str, rows: DataFrame, part: str, folder: str | None = None) -> int:
         """Store ``rows`` as the next numbered partition of a table and return its number.
 
         The rows may be read from the table itself.  They are written once, and readers
-        see all of them or, after a stop, none.
+        see all of them or, after a stop, none.  Rows that ``stage`` has stored in
+        ``folder`` are not written again.
         """
         name, number = self.name(table), max(self.parts(table), default=0) + 1
-        folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
+        folder = folder or self.stage(table, rows)[1]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(rows.schema, {})}, `{part}` int) "
             f"USING parquet PARTITIONED BY (`{part}`) LOCATION '{folder}/table'"

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.keys import dense_keys, position_bucket
+from ..operators.lookup import LOOKUP_ROW_LIMIT, broadcast_if_bounded
 from ..plans import dimensions, fact
 from ..plans.build import WarehouseBuild
 from ..session import store_once
-from ..sinks.partitions import PartitionedTables, stored_by
-from .incremental import CleanedOrdersStore, latest_decisions, valid
+from ..sinks.partitions import PartitionedTables
+from .incremental import CleanedOrdersStore, valid
 from .report_batches import FactChange, StoredReports
 
 SALES = "sales_by_month"
@@ -33,21 +34,34 @@ PERIOD = "period"
 STORED_COLUMNS = [*fact.FACT_COLUMNS, "line_no", PERIOD]
 
 
-def changed_orders(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Decisions that a batch brings in (``added``) and those that they replace (not ``added``).
+class ComparedOrders(NamedTuple):
+    """Decisions that a batch brings in, stored ones that they replace, and stored ones that stay."""
 
-    Both tables hold one decision per order id.  An incoming line that is not newer
-    than the stored one changes nothing.
+    come: DataFrame
+    go: DataFrame
+    stay: DataFrame
+
+    def changed(self) -> DataFrame:
+        return self.come.withColumn("added", F.lit(True)).unionByName(self.go.withColumn("added", F.lit(False)))
+
+
+def compared_orders(incoming: DataFrame, current: DataFrame | None) -> ComparedOrders:
+    """What a batch does to the stored decisions; both tables hold one per order id.
+
+    An incoming line that is not newer than the stored one changes nothing.  Only ids and
+    line numbers are matched; the few orders in both tables then pick their rows.
     """
     if current is None:
-        return incoming.withColumn("added", F.lit(True))
-    stored = current.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_stored_line"))
-    newer = F.col("_stored_line").isNull() | (F.col("line_no") > F.col("_stored_line"))
-    winners = incoming.join(stored, F.col("order_id") == F.col("_oid"), "left").where(newer)
-    batch = incoming.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_new_line"))
-    beaten = current.join(batch, (F.col("order_id") == F.col("_oid")) & (F.col("_new_line") > F.col("line_no")), "left_semi")
-    return winners.drop("_oid", "_stored_line").withColumn("added", F.lit(True)).unionByName(
-        beaten.withColumn("added", F.lit(False))
+        return ComparedOrders(incoming, incoming.limit(0), incoming.limit(0))
+    stored = current.select("order_id", F.col("line_no").alias("_stored_line"))
+    both = store_once(incoming.select("order_id", "line_no").join(stored, "order_id"), "orders-in-both")
+    newer = F.coalesce(F.col("line_no") > F.col("_stored_line"), F.col("_stored_line").isNull())
+    beaten = broadcast_if_bounded(both.where(newer).select("order_id"), LOOKUP_ROW_LIMIT)
+    late = broadcast_if_bounded(both.where(~newer).select("order_id"), LOOKUP_ROW_LIMIT)
+    return ComparedOrders(
+        incoming.join(late, "order_id", "left_anti"),
+        current.join(beaten, "order_id", "left_semi"),
+        current.join(beaten, "order_id", "left_anti"),
     )
 
 
@@ -110,24 +124,25 @@ class MonthlySales:
 
     def apply(self, lines: DataFrame) -> AppliedBatch:
         """Apply a batch of raw order lines; one that was applied before changes nothing."""
-        batch = store_once(self.orders.decide(lines), "incoming-orders")
+        batch, folder = self.orders.stage(lines)
+        orders = compared_orders(batch, self.orders.decisions())
         known = self.tables.read(COURIERS)
         known = None if known is None else store_once(known, "known-couriers")
-        couriers = store_once(self._all_couriers(batch, known), "couriers")
-        changes = self._changed_sales(batch, couriers, known)
+        couriers = store_once(self._all_couriers(orders, known), "couriers")
+        changes = self._changed_sales(orders, couriers, known)
         counts = changes.groupBy(PERIOD).agg(
             F.count_if("added").alias("sales_added"), F.count_if(~F.col("added")).alias("sales_removed")
         )
         counts = store_once(counts, "changed-months")
         periods = [r[0] for r in counts.select(PERIOD).collect()]
-        sales = stored_by(self._month_rows(changes, periods), PERIOD, "sales")
-        self.tables.replace(SALES, sales, PERIOD, periods)
+        self.tables.rewrite(SALES, self._month_rows(changes, periods), PERIOD, periods)
         reports = self.reports.update(FactChange(changes, self.sales(), couriers, known))
         self.tables.replace(COURIERS, couriers)
-        self.orders.keep(batch)
-        totals = sales.groupBy(PERIOD).agg(
+        self.orders.keep(batch, folder)
+        totals = self.sales().where(F.col(PERIOD).isin(periods)).groupBy(PERIOD).agg(
             F.count(F.lit(1)).alias("sale_count"), F.sum("gross_amount").alias("gross_revenue")
         )
+        totals = store_once(totals, "month-totals")
         months = counts.join(totals, PERIOD, "left").select(
             PERIOD, "sales_added", "sales_removed",
             F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
@@ -135,20 +150,17 @@ class MonthlySales:
         )
         return AppliedBatch(months, reports)
 
-    def _all_couriers(self, batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    def _all_couriers(self, orders: ComparedOrders, known: DataFrame | None) -> DataFrame:
         """Couriers of all cleaned orders as they are once the batch is kept."""
-        decisions = self.orders.decisions()
-        merged = batch if decisions is None else latest_decisions(decisions.unionByName(batch))
-        return keep_courier_keys(dimensions.dim_courier(valid(merged)), known)
+        return keep_courier_keys(dimensions.dim_courier(valid(orders.stay.unionByName(orders.come))), known)
 
-    def _changed_sales(self, batch: DataFrame, couriers: DataFrame, known: DataFrame | None) -> DataFrame:
+    def _changed_sales(self, orders: ComparedOrders, couriers: DataFrame, known: DataFrame | None) -> DataFrame:
         """Sales that come in (``added``) or go, stored once; those that go may be of couriers that have no others."""
         b = self.build
         if known is not None:
             couriers = couriers.unionByName(known.join(couriers, "courier_id", "left_anti").select(couriers.columns))
-        orders = valid(changed_orders(batch, self.orders.decisions()))
         annotated = fact.annotated_sales(
-            orders, b.dim_date, b.dim_product, self.customers, b.dim_region, couriers, b.params, extra=["added"]
+            valid(orders.changed()), b.dim_date, b.dim_product, self.customers, b.dim_region, couriers, b.params, extra=["added"]
         )
         rows = fact.fact_rows(annotated).withColumn(PERIOD, F.expr("cast(date_key div 100 as int)"))
         return store_once(rows, "changed-sales")

@@ -66,9 +66,13 @@ class CleanedOrdersStore:
             return None
         return rows.drop(PART) if len(self.tables.parts(DECISIONS)) == 1 else latest_decisions(rows.drop(PART))
 
-    def keep(self, decided: DataFrame) -> None:
-        """Add the decisions of a batch; adding them again changes nothing."""
-        self.tables.add_part(DECISIONS, decided, PART)
+    def stage(self, lines: DataFrame) -> tuple[DataFrame, str]:
+        """The decisions of a batch, stored but not yet part of the table, and their folder."""
+        return self.tables.stage(DECISIONS, self.decide(lines))
+
+    def keep(self, decided: DataFrame, folder: str | None = None) -> None:
+        """Add the decisions of a batch, from ``folder`` if they are staged; adding them again changes nothing."""
+        self.tables.add_part(DECISIONS, decided, PART, folder)
         sizes = [r[1] for r in self.tables.read(DECISIONS).groupBy(PART).count().orderBy(PART).collect()]
         if sum(sizes[1:]) > FOLD_AT * sizes[0]:
             self.fold()

@@ -94,3 +94,22 @@ def test_only_touched_partitions_are_replaced(spark, tables):
     tables.replace("t", spark.sql("select 50L as id, 2L as part union all select 51L, 5L"), "part", [1, 2, 5])
     assert sorted(map(tuple, tables.read("t").collect())) == [(0, 0), (3, 0), (6, 0), (9, 0), (50, 2), (51, 5)]
     assert {f for f in tables.read("t").where("part = 0").inputFiles()} == files
+
+
+def test_partitions_are_rewritten_from_their_own_rows(spark, tables):
+    tables.rewrite("own", spark.range(10).selectExpr("id", "cast(id % 3 as int) as part"), "part", range(3))
+    before = tables.read("own").where("part < 2")
+    files = set(tables.read("own").where("part = 2").inputFiles())
+    # Partition 0 loses two rows, 1 goes to a new partition 4.
+    rows = before.where("id > 3 or id = 1").selectExpr("id", "if(part = 1, 4, part) as part")
+    tables.rewrite("own", rows, "part", [0, 1, 4])
+    found = tables.read("own")
+    assert sorted(map(tuple, found.collect())) == [(1, 4), (2, 2), (4, 4), (5, 2), (6, 0), (7, 4), (8, 2), (9, 0)]
+    assert set(found.where("part = 2").inputFiles()) == files
+
+
+def test_a_staged_part_is_not_written_again(spark, tables):
+    rows, folder = tables.stage("staged", spark.range(3).toDF("id"))
+    tables.add_part("staged", rows, "part", folder)
+    found = tables.read("staged")
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2] and set(found.inputFiles()) == set(rows.inputFiles())
