@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import store_once
-from .partitions import PartitionedTables, stored_by
+from .partitions import PartitionedTables
 
 KEYS = ("date_key", "product_key", "customer_key", "region_key")
 TABLE, RANGES, CELL = "indexed_sales", "indexed_ranges", "cell"
@@ -56,8 +56,7 @@ class IndexedFact:
             starts = fact.approxQuantile(key, [i / count for i in range(1, count)], QUANTILE_ERROR)
             ranges[key] = KeyRanges(sorted({int(s) for s in starts}), places[key])
         cell = sum((r.bits(F.col(key)) for key, r in ranges.items()), F.lit(0))
-        rows = stored_by(fact.withColumn(CELL, cell.cast("int")), CELL, TABLE)
-        self.tables.replace(TABLE, rows, CELL, range(1 << bits))
+        self.tables.rewrite(TABLE, fact.withColumn(CELL, cell.cast("int")), CELL, range(1 << bits))
         told = self.tables.spark.createDataFrame([(key, *r) for key, r in ranges.items()], "key string, starts array<long>, places array<int>")
         self.tables.replace(RANGES, store_once(told, RANGES))
 
