@@ -216,11 +216,13 @@ class WarehouseBuild:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """The fact, which is stored while its sales are numbered; resolved orders are stored only if they are asked for before."""
-        stored = "annotated_sales" in {**self._overrides, **self.__dict__}
+        """The fact.  Its rows are stored before they are numbered, unless resolved orders are stored already."""
+        stored = "annotated_sales" in self._overrides or (self.materialize and "annotated_sales" in self.__dict__)
         return self._get(
             "fact_sales",
-            lambda: fact.build_fact_sales(self.annotated_sales if stored else self._resolved_orders()),
+            lambda: fact.build_fact_sales(
+                self.annotated_sales if stored else store_once(fact.fact_rows(self._resolved_orders()), "sales")
+            ),
             shared=False,
         )
 

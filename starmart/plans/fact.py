@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clamped_delay, date_key, lit_dec, recode
-from ..operators.keys import position_bucket, stored_dense_keys
+from ..operators.keys import stored_position_keys
 from ..operators.lookup import stored_lookup
 from ..settings import UNKNOWN_CITY, WarehouseParams
 from .dimensions import STATUS_KEYS, UNKNOWN_STATUS_KEY
@@ -115,15 +115,10 @@ def fact_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("in_calendar") & F.col("known_product"))
 
 
-def number_sales(rows: DataFrame) -> DataFrame:
-    """sale_id 1..n by ascending source line_no (unique per order, so buckets stay bounded)."""
-    rows = rows.select(*[c for c in FACT_COLUMNS if c != "sale_id"], "line_no")
-    keyed = stored_dense_keys(rows, "sale_id", order=["line_no"], bucket=position_bucket("line_no"))
-    return keyed.select(*FACT_COLUMNS, "line_no")
-
-
 def build_fact_sales(annotated: DataFrame) -> DataFrame:
-    return number_sales(fact_rows(annotated)).select(*FACT_COLUMNS)
+    """The fact, with sale_id 1..n by ascending source line_no; ``annotated`` is read repeatedly, so store it first."""
+    rows = fact_rows(annotated).select(*[c for c in FACT_COLUMNS if c != "sale_id"], "line_no")
+    return stored_position_keys(rows, "sale_id", "line_no").select(*FACT_COLUMNS)
 
 
 def fact_rule_counts() -> list[Column]:

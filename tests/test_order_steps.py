@@ -5,7 +5,7 @@ from test_plans import P, lookup, order_row
 
 from starmart import jobs, schemas
 from starmart.operators import dense_keys
-from starmart.operators.keys import stored_dense_keys
+from starmart.operators.keys import stored_dense_keys, stored_position_keys
 from starmart.plans import orders
 
 
@@ -17,6 +17,26 @@ def test_stored_keys_equal_dense_keys(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_positions_give_the_keys_of_dense_keys_without_moving_rows(spark):
+    rows = spark.range(3000).select((F.col("id") * 7 % 3000 * F.when(F.col("id") % 2 == 0, 1).otherwise(5) - 900).alias("pos")).distinct().repartition(3)
+    wanted = dense_keys(rows, "key", order=["pos"], bucket=[F.floor(F.col("pos") / 100)], start=5)
+    found = stored_position_keys(rows.localCheckpoint(), "key", "pos", start=5)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+    assert "Exchange hashpartitioning" not in plan_of(found) and "Window" not in plan_of(found)
+
+
+def test_repeated_missing_and_distant_positions_give_keys_too(spark, monkeypatch):
+    repeated = spark.createDataFrame([(5,), (5,), (None,), (9,)], "pos long").localCheckpoint()
+    assert sorted(r.key for r in stored_position_keys(repeated, "key", "pos").collect()) == [1, 2, 3, 4]
+    monkeypatch.setattr("starmart.operators.keys.MOST_BLOCKS", 2)
+    distant = spark.range(0, 9_000_000, 1_000_000).toDF("pos").localCheckpoint()
+    assert {(r.pos, r.key) for r in stored_position_keys(distant, "key", "pos").collect()} == {(i * 1_000_000, i + 1) for i in range(9)}
+
+
 def test_values_are_read_before_lines_are_shuffled(spark):
     lines = spark.createDataFrame([order_row("O1", 1), order_row("O1", 2)], schemas.ORDER_ROWS)
     last = orders.evaluate_last_lines(lines, lookup(spark), P)
