@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import date_from_key
+from ..operators.lookup import broadcast_if_bounded
+from ..session import store_once
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED, WarehouseParams
 
 
@@ -76,14 +78,25 @@ def revenue_sales(
 
 
 def revenue_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*REVENUE_GROUP).agg(
+    """The totals of each group of ``sales``, which are read twice.
+
+    Totals are summed before a shuffle, but a distinct count has to move each customer of
+    a group: so groups get numbers first, and only these move with the customers.
+    """
+    totals = sales.groupBy(*REVENUE_GROUP).agg(
         _sum_money("gross_amount").alias("gross_revenue"),
         _sum_money("net_amount").alias("net_revenue"),
-        F.count_distinct("customer_key").alias("active_customers"),
         F.sum("quantity").cast("long").alias("units"),
         _avg_double("gross_amount").alias("avg_basket"),
         F.count(F.lit(1)).alias("order_count"),
     )
+    totals = store_once(totals.withColumn("_group", F.monotonically_increasing_id()), "revenue-groups")
+    groups = broadcast_if_bounded(totals.select(F.struct(*REVENUE_GROUP).alias("_values"), "_group"))
+    buyers = sales.join(groups, F.struct(*REVENUE_GROUP) == F.col("_values")).select("_group", "customer_key").distinct()
+    counted = buyers.groupBy("_group").agg(F.count("customer_key").alias("active_customers"))
+    return totals.join(counted, "_group").select(
+        *REVENUE_GROUP, "gross_revenue", "net_revenue", "active_customers", "units", "avg_basket", "order_count"
+    )
 
 
 def monthly_revenue(

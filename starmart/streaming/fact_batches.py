@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import dense_keys, position_bucket
+from ..operators.keys import dense_keys, stored_position_keys
 from ..operators.lookup import LOOKUP_ROW_LIMIT, broadcast_if_bounded
 from ..plans import dimensions, fact
 from ..plans.build import WarehouseBuild
@@ -169,9 +169,7 @@ class MonthlySales:
         """All sales of the changed months: the stored ones that stay and the new ones."""
         stored = self.tables.read(SALES)
         highest = 0 if stored is None else stored.agg(F.coalesce(F.max("sale_id"), F.lit(0))).first()[0]
-        fresh = dense_keys(
-            changes.where("added"), "sale_id", order=["line_no"], bucket=[position_bucket("line_no")], start=highest + 1
-        ).select(STORED_COLUMNS)
+        fresh = stored_position_keys(changes.where("added"), "sale_id", "line_no", start=highest + 1).select(STORED_COLUMNS)
         if stored is None:
             return fresh
         # New sales are there already if an earlier attempt at this batch was stopped.

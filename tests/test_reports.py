@@ -49,6 +49,15 @@ def test_monthly_revenue_splits_a_month_partly_in_season(star):
     }
 
 
+def test_customers_of_a_group_are_counted_by_the_number_of_the_group(spark):
+    schema = f"year int, month int, month_name string, in_season boolean, admin_region string, geo_zone string, category string, customer_key long, quantity int, net_amount {MONEY}, gross_amount {MONEY}"
+    rows = [(2024, 1, "January", False, "Haute", None, category, customer, 1, Decimal(10), Decimal(12)) for category, customer in [(None, 1), (None, 1), (None, 2), ("Hats", 1), ("Hats", None)]]
+    found = reports.revenue_totals(spark.createDataFrame(rows, schema))
+    assert {(r.category, r.active_customers, r.order_count) for r in found.collect()} == {(None, 2, 3), ("Hats", 1, 2)}
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in plan if "Aggregate(keys" in step and "customer_key" in step and "month_name" in step]
+
+
 def test_star_join_needs_every_dimension_but_the_courier(star):
     args = [star["days"], star["products"], star["people"], star["regions"], star["statuses"]]
     found = {r.sale_id: r for r in reports.star_join(star["fact"], *args).collect()}
