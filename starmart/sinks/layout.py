@@ -3,7 +3,8 @@
 The fact is partitioned by month (``period`` = yyyyMM) so date filters prune
 whole folders, and rows are sorted by date and region inside each file so
 Parquet min/max statistics skip row groups for region filters.  Bloom
-filters on the product and customer keys serve point lookups.  Range
+filters on the product and customer keys serve point lookups; they are as large
+as a file's keys need, not a megabyte in each of the many files.  Range
 partitioning spreads a busy month over several tasks instead of one.
 """
 
@@ -32,7 +33,7 @@ def write_fact_by_period(fact: DataFrame, path: str) -> DataFrame:
     ordered = df.repartitionByRange("period", "date_key", "region_key").sortWithinPartitions(
         "period", "date_key", "region_key"
     )
-    writer = ordered.write.mode("overwrite").partitionBy("period")
+    writer = ordered.write.mode("overwrite").partitionBy("period").option("parquet.bloom.filter.adaptive.enabled", "true")
     for col in BLOOM_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from starmart import jobs, schemas
 from starmart.plans import rebuild
 from starmart.session import fresh_workspace
-from starmart.sinks.layout import write_fact_by_period
+from starmart.sinks.layout import LAYOUT_COLUMNS, write_fact_by_period
 from starmart.sinks.store import WarehouseStore
 
 
@@ -74,3 +74,11 @@ def test_every_sale_matches_one_product_version(spark, smallest):
     versions = jobs.scd2_apply(spark, smallest)
     current = versions.where("is_current").groupBy("product_id").count()
     assert current.where("count <> 1").count() == 0
+
+
+def test_filters_of_stored_months_are_as_small_as_their_keys_allow(spark, tmp_path):
+    keys = [F.col("id").alias(c) for c in LAYOUT_COLUMNS if c not in ("period", "date_key")]
+    fact = spark.range(100).select(*keys, (F.lit(20240101) + F.col("id") % 2 * 100).alias("date_key"))
+    assert write_fact_by_period(fact, str(tmp_path / "sales")).count() == 100
+    files = list((tmp_path / "sales").rglob("*.parquet"))
+    assert len(files) >= 2 and max(f.stat().st_size for f in files) < 200_000
