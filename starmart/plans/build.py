@@ -216,13 +216,16 @@ class WarehouseBuild:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """The fact.  Its rows are stored before they are numbered, unless resolved orders are stored already."""
+        """The fact.  Its rows are stored before they are numbered, unless resolved orders are stored already.
+
+        Only the columns of the fact are stored, so a join that shuffles all orders moves no others.
+        """
         stored = "annotated_sales" in self._overrides or (self.materialize and "annotated_sales" in self.__dict__)
         return self._get(
             "fact_sales",
-            lambda: fact.build_fact_sales(
-                self.annotated_sales if stored else store_once(fact.fact_rows(self._resolved_orders()), "sales")
-            ),
+            lambda: fact.build_fact_sales(self.annotated_sales)
+            if stored
+            else fact.numbered_sales(store_once(fact.unnumbered_sales(self._resolved_orders()), "sales")),
             shared=False,
         )
 

@@ -84,6 +84,7 @@ def annotated_sales(
     )
     prod = stored_lookup(dim_product, "product_id", "product_key").withColumnRenamed("product_id", "_pid")
     o = o.join(prod, o["product_id"] == prod["_pid"], "left")
+    o = o.withColumn("known_product", F.col("_pid").isNotNull()).drop("product_id", "_pid")
     cust = stored_lookup(dim_customer, "customer_id", "customer_key").withColumnRenamed("customer_id", "_cid")
     o = o.join(cust, o["customer_id"] == cust["_cid"], "left")
     return o.select(
@@ -91,7 +92,7 @@ def annotated_sales(
         "line_no",
         "date_key",
         "in_calendar",
-        F.col("_pid").isNotNull().alias("known_product"),
+        "known_product",
         F.col("_cid").isNotNull().alias("known_customer"),
         "known_region",
         "product_key",
@@ -115,10 +116,19 @@ def fact_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("in_calendar") & F.col("known_product"))
 
 
+def unnumbered_sales(annotated: DataFrame) -> DataFrame:
+    """The rows of the fact with their source line_no in place of a sale_id, and nothing else."""
+    return fact_rows(annotated).select(*[c for c in FACT_COLUMNS if c != "sale_id"], "line_no")
+
+
+def numbered_sales(sales: DataFrame) -> DataFrame:
+    """The fact, with sale_id 1..n by ascending source line_no; ``sales`` are read repeatedly, so store them first."""
+    return stored_position_keys(sales, "sale_id", "line_no").select(*FACT_COLUMNS)
+
+
 def build_fact_sales(annotated: DataFrame) -> DataFrame:
-    """The fact, with sale_id 1..n by ascending source line_no; ``annotated`` is read repeatedly, so store it first."""
-    rows = fact_rows(annotated).select(*[c for c in FACT_COLUMNS if c != "sale_id"], "line_no")
-    return stored_position_keys(rows, "sale_id", "line_no").select(*FACT_COLUMNS)
+    """The fact of stored, annotated orders."""
+    return numbered_sales(unnumbered_sales(annotated))
 
 
 def fact_rule_counts() -> list[Column]:

@@ -6,7 +6,7 @@ from test_plans import P, lookup, order_row
 from starmart import jobs, schemas
 from starmart.operators import dense_keys
 from starmart.operators.keys import stored_dense_keys, stored_position_keys
-from starmart.plans import orders
+from starmart.plans import fact, orders
 
 
 def test_stored_keys_equal_dense_keys(spark):
@@ -48,3 +48,25 @@ def test_given_dimensions_leave_stored_orders_in_use(spark, smallest):
     build = jobs.warehouse(spark, smallest)
     evaluated = build.evaluated_orders
     assert build.with_tables(dim_region=build.dim_region).evaluated_orders is evaluated
+
+
+def test_a_shuffle_by_customer_moves_no_ids_of_orders_and_products(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.lookup.LOOKUP_ROW_LIMIT", 0)
+    known = "order_date date, order_id string, line_no long, product_id string, customer_id string, delivery_city string, courier_id string"
+    texts = spark.createDataFrame([], f"{known}, quantity decimal(18,6), net_amount decimal(12,2), gross_amount decimal(12,2), delivery_date date, status string")
+    days = spark.createDataFrame([(20240501,)], "date_key int")
+    ids = [spark.createDataFrame([("a", 1)], f"{name} string, {key} long") for name, key in
+           (("product_id", "product_key"), ("customer_id", "customer_key"), ("city", "region_key"), ("courier_id", "courier_key"))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(fact.unnumbered_sales(fact.annotated_sales(texts, days, *ids, P)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = plan.split("Exchange hashpartitioning(customer_id")[1].splitlines()[1]
+    assert "net_amount" in moved and "order_id" not in moved and "_pid" not in moved and "product_id" not in moved
+
+
+def test_sales_are_stored_without_columns_that_the_fact_lacks(spark, smallest):
+    files = [f for f in jobs.warehouse(spark, smallest).fact_sales.inputFiles() if "/sales-" in f]
+    assert set(spark.read.parquet(*files).columns) == {*fact.FACT_COLUMNS, "line_no"} - {"sale_id"}
