@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.dedup import split_repeated
 from ..session import store_once
 from ..settings import STATUS_DELIVERED, STATUS_RETURNED
 from .build import WarehouseBuild
@@ -35,11 +36,12 @@ def cleaning_audit(wb: WarehouseBuild) -> DataFrame:
 def quarantine(wb: WarehouseBuild) -> DataFrame:
     """Each distinct raw line that yields no sale, with the first rule it failed.
 
-    Superseded lines are found by joining each line to its order's greatest
-    line_no.  These are stored first, for the orders with several lines alone:
-    Spark can then split the lines of an order id that has very many.
+    Superseded lines are found by joining each line of an order that has several to
+    the order's greatest line_no; other lines are not shuffled.  The greatest ones are
+    stored first: Spark can then split the lines of an order id that has very many.
     """
-    lines = wb.raw.order_rows.select("line_no", "order_id").dropDuplicates(["line_no"])
+    _, repeated = split_repeated(wb.raw.order_rows.select("line_no", "order_id"), "order_id")
+    lines = repeated.dropDuplicates(["line_no"])
     latest = lines.groupBy("order_id").agg(F.max("line_no").alias("_last"), F.min("line_no").alias("_first"))
     latest = store_once(latest.where("_first < _last").drop("_first"), "corrected-orders")
     superseded = (

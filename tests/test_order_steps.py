@@ -1,12 +1,14 @@
 """Orders and sales are moved and stored no more often than they must be.  All rows are made up."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 from test_plans import P, lookup, order_row
 
 from starmart import jobs, schemas
 from starmart.operators import dense_keys
 from starmart.operators.keys import stored_dense_keys, stored_position_keys
-from starmart.plans import fact, orders
+from starmart.plans import audit, fact, orders
 
 
 def test_stored_keys_equal_dense_keys(spark):
@@ -70,3 +72,13 @@ def test_a_shuffle_by_customer_moves_no_ids_of_orders_and_products(spark, monkey
 def test_sales_are_stored_without_columns_that_the_fact_lacks(spark, smallest):
     files = [f for f in jobs.warehouse(spark, smallest).fact_sales.inputFiles() if "/sales-" in f]
     assert set(spark.read.parquet(*files).columns) == {*fact.FACT_COLUMNS, "line_no"} - {"sale_id"}
+
+
+def test_quarantine_shuffles_only_lines_of_orders_that_have_several(spark):
+    lines = [order_row("O1", 1), order_row("O1", 2), order_row("O1", 2), order_row("O2", 3), order_row(None, 4), order_row(None, 5), order_row("O3", 6), order_row("O3", 6)]
+    raw = SimpleNamespace(order_rows=spark.createDataFrame(lines, schemas.ORDER_ROWS))
+    evaluated = spark.createDataFrame([], "line_no long, order_id string, reject string")
+    annotated = spark.createDataFrame([], "line_no long, order_id string, in_calendar boolean, known_product boolean")
+    found = audit.quarantine(SimpleNamespace(raw=raw, evaluated_orders=evaluated, annotated_sales=annotated))
+    assert [tuple(r) for r in found.collect()] == [(1, "O1", "superseded")]
+    assert "_marks" in plan_of(found).split("Exchange hashpartitioning(line_no")[1]
