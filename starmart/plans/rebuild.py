@@ -27,7 +27,7 @@ FACT_BLOOM_COLUMNS = ("product_key", "customer_key")
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -70,7 +70,7 @@ def load_fact(wb: WarehouseBuild, store: WarehouseStore, work: str, enforce: boo
     """
     path = f"{work}/{FACT}-{uuid.uuid4().hex[:8]}"
     rows = conform_to(wb.fact_sales, schemas.FACT_SALES)
-    writer = rows.sortWithinPartitions("date_key").write.mode("overwrite")
+    writer = rows.sortWithinPartitions("date_key").write.mode("overwrite").option("compression", "zstd")
     for col in FACT_BLOOM_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)
