@@ -152,7 +152,7 @@ def publish(raw: RawTables, store: WarehouseStore, params: WarehouseParams, run_
     paths = {name: f"{run_dir}/warehouse/{name}" for name in (*DIMENSIONS, FACT)}
     built = wb.dimensions()
     stored = {name: stage(conform_to(built[name], schemas.WAREHOUSE_SCHEMAS[name]), paths[name]) for name in DIMENSIONS}
-    sales = stage(conform_to(wb.with_tables(**stored).fact_sales, schemas.FACT_SALES), f"{run_dir}/work/{FACT}")
+    sales = conform_to(wb.with_tables(**stored).fact_sales, schemas.FACT_SALES)
     positive = F.coalesce(F.col("quantity") > 0, F.lit(False))
     stage(sales.where(~positive), f"{run_dir}/{SET_ASIDE}")
     stored[FACT] = stage(sales.where(positive), paths[FACT])

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from starmart import jobs, schemas
 from starmart.plans import rebuild
 from starmart.session import fresh_workspace
+from starmart.settings import DEFAULT_PARAMS
 from starmart.sinks.layout import LAYOUT_COLUMNS, write_fact_by_period
 from starmart.sinks.store import WarehouseStore
+from starmart.sources.tables import RawTables
 
 
 def test_quarantine_and_sales_cover_every_line(spark, smallest):
@@ -66,6 +68,14 @@ def test_another_session_reads_what_the_job_published(spark, smallest):
     assert other.table("fact_sales").where("quantity <= 0 or quantity is null").isEmpty()
 
 
+def test_a_published_run_holds_its_sales_once(spark, smallest, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "store"))
+    counts = rebuild.publish(RawTables(spark, smallest), store, DEFAULT_PARAMS, str(tmp_path / "run"))
+    written = sum(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "run").rglob("*") if folder.name in ("fact_sales", rebuild.SET_ASIDE))
+    aside = spark.read.parquet(str(tmp_path / "run" / rebuild.SET_ASIDE)).count()
+    assert written == aside + counts.where("object_name = 'fact_sales'").first().row_count
+
+
 def test_every_sale_matches_one_product_version(spark, smallest):
     sales = jobs.build_fact_sales(spark, smallest)
     matched = jobs.scd2_lookup(spark, smallest)
